@@ -1,0 +1,87 @@
+"""Keyed upserts computed as joins, for tables without a MERGE command.
+
+The next state of a keyed table is a null-safe full outer join of the current
+state with the incoming rows. The guarded form lets an incoming row replace a
+stored one only when its batch id is not older; the plain form lets the last
+write win. ``created_timestamp`` of existing keys is kept, and
+``updated_timestamp`` moves to the clock only when a value actually changed,
+so replaying a batch leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+AUDIT = ["created_timestamp", "updated_timestamp"]
+
+
+def stamp_new(df: DataFrame, clock: dt.datetime) -> DataFrame:
+    """First write of a table: both audit timestamps are the clock."""
+    ts = F.lit(clock).cast("timestamp")
+    return df.withColumn("created_timestamp", ts).withColumn("updated_timestamp", ts)
+
+
+def merge_state(
+    target: DataFrame | None,
+    source: DataFrame,
+    keys: Sequence[str],
+    clock: dt.datetime,
+    version_col: str | None = "batch_id",
+) -> DataFrame:
+    """Next state of a keyed table after upserting ``source`` (one row per key)."""
+    if target is None:
+        return stamp_new(source, clock)
+    cols = [c for c in source.columns]
+    values = [c for c in cols if c not in keys]
+    t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols + AUDIT], F.lit(True).alias("_in_t"))
+    s = source.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("_in_s"))
+    cond = None
+    for k in keys:
+        part = F.col(f"t_{k}").eqNullSafe(F.col(f"s_{k}"))
+        cond = part if cond is None else cond & part
+    j = t.join(s, cond, "full_outer")
+    in_t = F.col("_in_t").isNotNull()
+    in_s = F.col("_in_s").isNotNull()
+    if version_col is None:
+        take = in_s
+    else:
+        take = in_s & (~in_t | (F.col(f"s_{version_col}") >= F.col(f"t_{version_col}")))
+    changed = F.lit(False)
+    for c in values:
+        changed = changed | ~F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}"))
+    ts = F.lit(clock).cast("timestamp")
+    out = [
+        F.when(in_t, F.col(f"t_{k}")).otherwise(F.col(f"s_{k}")).alias(k) for k in keys
+    ] + [F.when(take, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in values]
+    out.append(F.when(in_t, F.col("t_created_timestamp")).otherwise(ts).alias("created_timestamp"))
+    out.append(
+        F.when(~in_t, ts)
+        .when(take & changed, ts)
+        .otherwise(F.col("t_updated_timestamp"))
+        .alias("updated_timestamp")
+    )
+    return j.select(*out).select(*cols, *AUDIT)
+
+
+def change_counts(target: DataFrame | None, source: DataFrame, keys: Sequence[str], version_col: str = "batch_id") -> DataFrame:
+    """One row: keys the upsert inserts, updates, and ignores as stale."""
+    if target is None:
+        return source.agg(
+            F.count(F.lit(1)).alias("inserted"), F.lit(0).cast("bigint").alias("updated"), F.lit(0).cast("bigint").alias("ignored")
+        )
+    t = target.select(*[F.col(k).alias(f"t_{k}") for k in keys], F.col(version_col).alias("_tv"))
+    s = source.select(*[F.col(k).alias(f"s_{k}") for k in keys], F.col(version_col).alias("_sv"))
+    cond = None
+    for k in keys:
+        part = F.col(f"t_{k}").eqNullSafe(F.col(f"s_{k}"))
+        cond = part if cond is None else cond & part
+    j = s.join(t, cond, "left")
+    return j.agg(
+        F.count_if(F.col("_tv").isNull()).cast("bigint").alias("inserted"),
+        F.count_if(F.col("_tv").isNotNull() & (F.col("_sv") >= F.col("_tv"))).cast("bigint").alias("updated"),
+        F.count_if(F.col("_tv").isNotNull() & (F.col("_sv") < F.col("_tv"))).cast("bigint").alias("ignored"),
+    )
