@@ -89,17 +89,14 @@ SILVER_CUSTOMER_COLUMNS = [
     "state", "country", "postal_code", "company_name", "company_department", "job_title",
     "age_group", "batch_id",
 ]
-SILVER_CUSTOMERS_SQL = latest(
-    f"""SELECT CAST(id AS INTEGER) AS customer_id, {initcap("concat_ws(' ', firstName, lastName)")} AS customer_name,
+CUSTOMER_CANDIDATES_SQL = f"""SELECT CAST(id AS INTEGER) AS customer_id, {initcap("concat_ws(' ', firstName, lastName)")} AS customer_name,
     email, phone, gender, CAST(age AS INTEGER) AS age, {BIRTH_DATE} AS birth_date,
     address.city AS city, address.state AS state, address.country AS country, address.postalCode AS postal_code,
     company.name AS company_name, company.department AS company_department, company.title AS job_title,
     CASE WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34' WHEN age < 45 THEN '35-44'
          WHEN age < 55 THEN '45-54' ELSE '55+' END AS age_group, batch_id
-    FROM user_feed WHERE {VALID} AND id IS NOT NULL""",
-    ["customer_id"],
-    SILVER_CUSTOMER_COLUMNS,
-)
+    FROM user_feed WHERE {VALID} AND id IS NOT NULL"""
+SILVER_CUSTOMERS_SQL = latest(CUSTOMER_CANDIDATES_SQL, ["customer_id"], SILVER_CUSTOMER_COLUMNS)
 
 SILVER_CART_COLUMNS = [
     "cart_id", "customer_id", "cart_gross_amount", "cart_net_amount", "total_products",
