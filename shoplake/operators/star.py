@@ -115,6 +115,24 @@ def fact_sales(items: DataFrame, carts: DataFrame, products: DataFrame, snapshot
     )
 
 
+def owned_lines(items: DataFrame, carts: DataFrame) -> DataFrame:
+    """Current cart lines with the cart owner as in the sales fact, without product attributes.
+
+    For reports that only need who bought what, this skips the product join.
+    """
+    owners = carts.select("cart_id", F.col("customer_id").alias("_owner"))
+    return items.join(owners, "cart_id", "left").select(
+        "cart_id",
+        F.coalesce("_owner", "customer_id").alias("customer_id"),
+        "product_id",
+        "quantity",
+        "line_gross_amount",
+        "line_discount_pct",
+        "line_discount_amount",
+        "line_net_amount",
+    )
+
+
 def fact_product_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One row per current review with a stable hashed id and the product's attributes."""
     attrs = products.select(

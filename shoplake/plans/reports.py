@@ -27,7 +27,7 @@ def category_brand_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, carts and net revenue by customer country and state."""
     s = Star(spark, source_dir)
-    return reports.country_revenue(s.fact_sales, s.dim_customers)
+    return reports.country_revenue(s.owned_lines, s.dim_customers)
 
 
 def age_group_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,6 +66,11 @@ class Star:
     def fact_sales(self) -> DataFrame:
         return star.fact_sales(self.silver_cart_items, self.dim_carts, self.dim_products, self.snapshot_date)
 
+    @cached_property
+    def owned_lines(self) -> DataFrame:
+        """Sales lines with their owner only: the fact's measures without the product join."""
+        return star.owned_lines(self.silver_cart_items, self.dim_carts)
+
     @cached_property
     def fact_product_reviews(self) -> DataFrame:
         return star.fact_product_reviews(self.silver_product_reviews, self.dim_products)
@@ -80,15 +85,17 @@ class Star:
 
     @cached_property
     def customer_value(self) -> DataFrame:
-        return views.customer_value(self.dim_customers, self.fact_sales)
+        return views.customer_value(self.dim_customers, self.owned_lines)
 
     @cached_property
     def inventory_risk_report(self) -> DataFrame:
-        return views.inventory_risk_report(self.dim_products, self.fact_sales, self.ref_inventory_status)
+        # The fact's product id and measures are the refined line's own, so the lines serve directly.
+        return views.inventory_risk_report(self.dim_products, self.silver_cart_items, self.ref_inventory_status)
 
     @cached_property
     def product_review_health(self) -> DataFrame:
-        return views.product_review_health(self.dim_products, self.fact_product_reviews)
+        # Ratings and labels of the review fact are the refined review's own.
+        return views.product_review_health(self.dim_products, self.silver_product_reviews)
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:

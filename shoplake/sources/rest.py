@@ -47,7 +47,8 @@ def http_get(url: str, timeout: float) -> tuple[int, str | None, str]:
     """GET with the standard library; returns status, body text and the final URL after redirects."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace"), resp.geturl()
+            status = resp.getcode() or 200
+            return status, resp.read().decode("utf-8", errors="replace"), resp.geturl()
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", errors="replace") if err.fp else None
         return err.code, body, url
