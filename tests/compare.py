@@ -41,7 +41,7 @@ def assert_same_rows(spark_rows, duck_rows, tol: float = 0.0100001, max_report:
     """Equal as multisets; floats may differ by ``tol`` (one cent on rounded money)."""
     left = sorted((tuple(_norm(x) for x in r) for r in spark_rows), key=_sort_key)
     right = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=_sort_key)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs DuckDB {len(right)}"
     bad = []
     for a, b in zip(left, right):
         if len(a) != len(b) or not all(_close(x, y, tol) for x, y in zip(a, b)):

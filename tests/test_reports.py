@@ -22,7 +22,7 @@ def sql_for(name):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference(spark, sf001, duck001, name):
+def test_report_matches_duckdb(spark, sf001, duck001, name):
     compare_job(getattr(reports, name)(spark, sf001), duck001, sql_for(name))
 
 
@@ -32,5 +32,5 @@ def test_report_on_odd_rows(spark, odd_dir, duck_odd, name):
 
 
 @pytest.mark.parametrize("name", LEDGER)
-def test_ledger_matches_reference(spark, sf001, duck001, name):
+def test_ledger_matches_duckdb(spark, sf001, duck001, name):
     compare_job(getattr(ledger, name)(spark, sf001), duck001, sql_for(name))

@@ -29,10 +29,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sf001(spark, sf001, duck001, name, sql):
+def test_matches_duckdb_sf001(spark, sf001, duck001, name, sql):
     compare_job(getattr(star, name)(spark, sf001), duck001, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES[:15], ids=[c[0] for c in CASES[:15]])
-def test_matches_reference_odd(spark, odd_dir, duck_odd, name, sql):
+def test_matches_duckdb_odd(spark, odd_dir, duck_odd, name, sql):
     compare_job(getattr(star, name)(spark, odd_dir), duck_odd, sql)
