@@ -1,11 +1,13 @@
 """Streaming jobs.
 
-Each job reads a table as a file stream and keeps its result current with
-``foreachBatch``. Every micro-batch writes its contribution under its own epoch
-folder (rewritten whole if Spark replays the epoch after a failure) or merges
-into a versioned state table with an associative rule, so a replay never
-double-counts. Progress is checkpointed; a restart resumes from the first
-file not yet committed.
+Each job reads a table as a file stream. Keyed state lives in Spark's state
+store: the current row per key is a streaming ``min`` over an ordering struct
+(update mode emits only the keys a micro-batch changed), and redelivered rows
+are dropped by ``dropDuplicates`` on their identity. ``foreachBatch`` writes
+each micro-batch's output under its own epoch folder, replacing it whole if
+Spark replays the epoch after a failure, so nothing is counted twice. Progress
+and state are checkpointed; a restart resumes from the first file not yet
+committed.
 
 To show a restart on tables that are given whole, the jobs land the table into
 a folder in two phases of several files, run the stream until the first phase
@@ -18,10 +20,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from shoplake.functions import parse_iso_instant, round2, utc_date
 from shoplake.functions.batch import is_valid_batch_id
-from shoplake.operators.latest import latest_per_key
+from shoplake.operators.latest import best_row
 from shoplake.operators.refine import PRODUCT_KEY, product_candidates
 from shoplake.plans.lake import Lake
 from shoplake.sources import payloads
@@ -41,16 +44,20 @@ def run_stream(
     source: DataFrame,
     lake: Lake,
     name: str,
+    shape: Callable[[DataFrame], DataFrame],
     handle: Callable[[DataFrame, int], None],
+    output_mode: str = "update",
 ) -> None:
-    """Stream ``source`` through ``handle`` in two phases with a restart in between."""
+    """Stream ``source`` through ``shape`` into ``handle``, in two phases with a restart between."""
     landing = f"{lake.root}/landing/{name}"
     checkpoint = f"{lake.root}/checkpoints/{name}"
     for phase in (1, 2):
         land_in_phases(source, landing, phase)
         stream = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", 1).parquet(landing)
         query = (
-            stream.writeStream.foreachBatch(handle)
+            shape(stream)
+            .writeStream.outputMode(output_mode)
+            .foreachBatch(handle)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -60,20 +67,28 @@ def run_stream(
             raise query.exception()
 
 
-def epoch_path(lake: Lake, table: str, epoch: int) -> str:
-    return f"{lake.path('stream', table)}/epoch={epoch:010d}"
+def write_epoch(df: DataFrame, lake: Lake, table: str, epoch: int, partition_by: list[str] | None = None) -> None:
+    """Replace this epoch's output (and only it) under ``stream/<table>``."""
+    out = df.withColumn("epoch", F.lit(epoch))
+    cols = (partition_by or []) + ["epoch"]
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols)
+        .parquet(lake.path("stream", table))
+    )
 
 
-def epochs(lake: Lake, table: str, schema: str) -> DataFrame:
+def read_epochs(lake: Lake, table: str, schema: str | StructType) -> DataFrame:
     path = lake.path("stream", table)
     if not lake._exists(path):
         return lake.spark.createDataFrame([], schema)
     return lake.spark.read.schema(schema).parquet(path)
 
 
-# -- cart line totals per batch -------------------------------------------------------
+# -- cart line totals per batch -------------------------------------------------------------
 
-ROW_SCHEMA = "batch_id string, row_key string, id bigint, userId bigint, lines int, net decimal(30,6), epoch int"
+ROW_SCHEMA = "row_key string, id bigint, userId bigint, lines int, net decimal(30,6), batch_id string, epoch int"
 
 
 def batch_line_totals(rows: DataFrame) -> DataFrame:
@@ -94,144 +109,152 @@ def streaming_batch_line_totals(spark: SparkSession, source_dir: str) -> DataFra
     cols = cart_feed.columns
     zero = F.lit(0).cast("decimal(30,6)")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        valid = batch.where(is_valid_batch_id("batch_id"))
-        keyed = valid.select(
-            "batch_id",
+    def shape(stream: DataFrame) -> DataFrame:
+        net = F.aggregate(
+            "products",
+            zero,
+            lambda acc, x: (acc + F.coalesce(x["discountedTotal"].cast("decimal(30,6)"), zero)).cast("decimal(30,6)"),
+        )
+        has_net = F.coalesce(F.exists("products", lambda x: x["discountedTotal"].isNotNull()), F.lit(False))
+        summary = stream.where(is_valid_batch_id("batch_id")).select(
             F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256).alias("row_key"),
             "id",
             "userId",
             F.coalesce(F.size("products"), F.lit(0)).alias("lines"),
-            F.when(
-                F.coalesce(F.exists("products", lambda x: x["discountedTotal"].isNotNull()), F.lit(False)),
-                F.aggregate(
-                    "products",
-                    zero,
-                    lambda acc, x: (acc + F.coalesce(x["discountedTotal"].cast("decimal(30,6)"), zero)).cast("decimal(30,6)"),
-                ),
-            ).alias("net"),
-        ).dropDuplicates(["batch_id", "row_key"])
-        seen = epochs(lake, "cart_rows", ROW_SCHEMA).where(F.col("epoch") < epoch).select("batch_id", "row_key")
-        fresh = keyed.join(seen, ["batch_id", "row_key"], "left_anti").withColumn("epoch", F.lit(epoch))
-        fresh.drop("epoch").write.mode("overwrite").parquet(epoch_path(lake, "cart_rows", epoch))
-        touched = [r.batch_id for r in fresh.select("batch_id").distinct().collect()]
-        if touched:
-            rows = epochs(lake, "cart_rows", ROW_SCHEMA).where(F.col("batch_id").isin(touched))
-            current = lake.read("stream", "batch_line_totals")
-            fresh_totals = batch_line_totals(rows)
-            kept = current.where(~F.col("batch_id").isin(touched)) if current is not None else None
-            lake.commit("stream", "batch_line_totals", fresh_totals if kept is None else kept.unionByName(fresh_totals))
-
-    run_stream(spark, cart_feed, lake, "cart_feed", handle)
+            F.when(has_net, net).alias("net"),
+            "batch_id",
+        )
+        # Rows equal in every column are one row, whichever micro-batch brings them.
+        return summary.dropDuplicates(["batch_id", "row_key"])
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch, lake, "cart_rows", epoch, partition_by=["batch_id"])
+        touched = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
+        if not touched:
+            return
+        rows = read_epochs(lake, "cart_rows", ROW_SCHEMA).where(F.col("batch_id").isin(touched))
+        fresh = batch_line_totals(rows)
+        current = lake.read("stream", "batch_line_totals")
+        kept = current.where(~F.col("batch_id").isin(touched)) if current is not None else None
+        lake.commit("stream", "batch_line_totals", fresh if kept is None else kept.unionByName(fresh))
+
+    run_stream(spark, cart_feed, lake, "cart_feed", shape, handle, output_mode="append")
     return lake.read("stream", "batch_line_totals")
 
 
-# -- review counts per UTC day -----------------------------------------------------------
+# -- review counts per UTC day ---------------------------------------------------------------
+
+REVIEW_KEY = ["id", "email", "instant"]
+REVIEW_SCHEMA = "id bigint, email string, instant timestamp, rating bigint, batch_id string, epoch int"
 
-REVIEW_STATE = ["id", "email", "instant"]
+
+def review_rows(feed: DataFrame) -> DataFrame:
+    """One row per embedded review with a readable instant, from rows of valid batches."""
+    return (
+        feed.where(is_valid_batch_id("batch_id") & F.col("id").isNotNull())
+        .select("id", "batch_id", F.explode("reviews").alias("r"))
+        .select(
+            "id",
+            F.col("r.reviewerEmail").alias("email"),
+            parse_iso_instant("r.date").alias("instant"),
+            F.col("r.rating").alias("rating"),
+            "batch_id",
+        )
+        .where(F.col("email").isNotNull() & F.col("instant").isNotNull())
+    )
 
 
 def streaming_review_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct reviews and average rating per UTC review day, from the product feed as a stream."""
+    """Distinct reviews and average rating per UTC review day, from the product feed as a stream.
+
+    Copies of a review keep the rating of the greatest batch, ties by the lower rating.
+    """
     lake = Lake.scratch(spark, "stream-review-days")
     product_feed = read_table(spark, source_dir, "product_feed")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        reviews = (
-            batch.where(is_valid_batch_id("batch_id") & F.col("id").isNotNull())
-            .select("id", "batch_id", F.explode("reviews").alias("r"))
-            .select(
-                "id",
-                F.col("r.reviewerEmail").alias("email"),
-                parse_iso_instant("r.date").alias("instant"),
-                "batch_id",
-                F.col("r.rating").alias("rating"),
-            )
-            .where(F.col("email").isNotNull() & F.col("instant").isNotNull())
-        )
-        state = lake.read("stream", "review_state")
-        merged = reviews if state is None else state.unionByName(reviews)
-        lake.commit("stream", "review_state", pick_review_copy(merged))
+    def handle(changed: DataFrame, epoch: int) -> None:
+        write_epoch(changed, lake, "reviews", epoch)
 
-    run_stream(spark, product_feed, lake, "product_feed", handle)
-    state = lake.read("stream", "review_state")
+    run_stream(spark, product_feed, lake, "product_feed", lambda s: best_row(review_rows(s), REVIEW_KEY), handle)
+    state = best_row(read_epochs(lake, "reviews", REVIEW_SCHEMA).drop("epoch"), REVIEW_KEY)
     per_day = state.groupBy(utc_date("instant").alias("review_date")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("_avg")
     )
     return per_day.select("review_date", "reviews", round2("_avg").alias("avg_rating"))
 
 
-def pick_review_copy(reviews: DataFrame) -> DataFrame:
-    """One copy per review: the greatest batch id, ties by the lower rating (associative, so incremental)."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*REVIEW_STATE).orderBy(F.col("batch_id").desc(), F.col("rating").asc_nulls_last())
-    return reviews.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-# -- current products --------------------------------------------------------------------
+# -- current products ------------------------------------------------------------------------
 
 
 def streaming_product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current product state kept from the product feed as a stream, with the batch guard."""
+    """Current product state kept from the product feed as a stream, with the batch guard.
+
+    The state store holds one row per product; each micro-batch emits the
+    products it changed, and an older batch can never displace a newer row
+    because the greatest batch leads the ordering.
+    """
     lake = Lake.scratch(spark, "stream-products")
     product_feed = read_table(spark, source_dir, "product_feed")
+    schema = product_candidates(product_feed).schema
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        incoming = product_candidates(batch.where(is_valid_batch_id("batch_id")))
-        state = lake.read("stream", "products")
-        merged = incoming if state is None else state.unionByName(incoming)
-        lake.commit("stream", "products", latest_per_key(merged, PRODUCT_KEY))
-
-    run_stream(spark, product_feed, lake, "product_feed", handle)
-    return lake.read("stream", "products").select(
-        "product_id", "stock_quantity", "inventory_risk", "list_price", "batch_id"
-    )
+    def shape(stream: DataFrame) -> DataFrame:
+        return best_row(product_candidates(stream.where(is_valid_batch_id("batch_id"))), PRODUCT_KEY)
+
+    def handle(changed: DataFrame, epoch: int) -> None:
+        write_epoch(changed, lake, "products", epoch)
+
+    run_stream(spark, product_feed, lake, "product_feed", shape, handle)
+    changes = read_epochs(lake, "products", StructType(schema.fields).add("epoch", IntegerType()))
+    current = best_row(changes.drop("epoch"), PRODUCT_KEY)
+    return current.select("product_id", "stock_quantity", "inventory_risk", "list_price", "batch_id")
 
 
 # -- API responses ---------------------------------------------------------------------------
 
-SEEN_SCHEMA = "response_id bigint, dataset string, batch_id string, records bigint"
+COUNT_SCHEMA = "response_id bigint, dataset string, batch_id string, records bigint, epoch int"
 
 
 def streaming_payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land API responses as they arrive; keep per dataset and batch response and record counts."""
+    """Land API responses as they arrive; keep per dataset and batch response and record counts.
+
+    A response id is seen once: the state store drops redeliveries, in the same
+    or any later micro-batch.
+    """
     lake = Lake.scratch(spark, "stream-payloads")
     responses = read_table(spark, source_dir, "api_responses")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        lake.quarantine(batch.where(~is_valid_batch_id("batch_id")), f"responses_epoch_{epoch}")
-        valid = payloads.usable(batch.where(is_valid_batch_id("batch_id")))
-        seen = epochs(lake, "responses", SEEN_SCHEMA + ", epoch int").where(F.col("epoch") < epoch).select("response_id")
-        fresh = valid.join(seen, "response_id", "left_anti")
-        recs = fresh.select(
+        write_epoch(batch.where(~is_valid_batch_id("batch_id")), lake, "quarantine", epoch)
+        usable = payloads.usable(batch.where(is_valid_batch_id("batch_id")))
+        records = usable.select(
             "response_id",
             "dataset",
             "batch_id",
             "request_url",
             "fetched_at",
-            F.posexplode_outer(payloads.record_array(F.col("_v"), F.col("dataset"))).alias("position", "record"),
-        )
-        landed = recs.where(F.col("record").isNotNull()).select(
+            F.posexplode(payloads.record_array(F.col("_v"), F.col("dataset"))).alias("position", "record"),
+        ).select(
             "response_id",
-            "position",
+            F.col("position").cast("int").alias("position"),
             F.to_json("record").alias("record"),
             F.col("fetched_at").alias("ingestion_timestamp"),
             F.col("request_url").alias("source_api"),
             F.col("dataset").alias("dataset_name"),
             "batch_id",
         )
-        landed.write.mode("overwrite").parquet(epoch_path(lake, "records", epoch))
-        counts = fresh.select(
+        write_epoch(records, lake, "records", epoch, partition_by=["batch_id"])
+        counts = usable.select(
             "response_id",
             "dataset",
             "batch_id",
             F.coalesce(F.size(payloads.record_array(F.col("_v"), F.col("dataset"))), F.lit(0)).cast("bigint").alias("records"),
         )
-        counts.write.mode("overwrite").parquet(epoch_path(lake, "responses", epoch))
+        write_epoch(counts, lake, "responses", epoch)
 
-    run_stream(spark, responses, lake, "api_responses", handle)
-    seen = epochs(lake, "responses", SEEN_SCHEMA + ", epoch int")
+    run_stream(
+        spark, responses, lake, "api_responses", lambda s: s.dropDuplicates(["response_id"]), handle, output_mode="append"
+    )
+    seen = read_epochs(lake, "responses", COUNT_SCHEMA)
     return seen.groupBy("dataset", "batch_id").agg(
         F.count_distinct("response_id").alias("responses"),
         F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
