@@ -15,6 +15,7 @@ from shoplake.functions.text import (
     blank_to_default,
     category_label,
     full_name,
+    optional_column,
     parse_iso_instant,
     parse_ymd_date,
     title_case,
@@ -33,6 +34,7 @@ __all__ = [
     "inventory_risk",
     "is_valid_batch_id",
     "net_unit_price",
+    "optional_column",
     "parse_iso_instant",
     "parse_ymd_date",
     "review_id",

@@ -1,6 +1,6 @@
 """Text normalisation and parsing of dates sent as text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,14 @@ def parse_iso_instant(x) -> Column:
     """An ISO-8601 instant as a timestamp; null when null, zone-less or not a real time."""
     c = _c(x)
     return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp"))
+
+
+def optional_column(df: DataFrame, name: str, alias: str | None = None, dtype: str = "string") -> Column:
+    """The top-level column ``name`` cast to ``dtype`` if the frame has it, else a typed null.
+
+    Lets a projection survive a batch in which the source left a field out.
+    """
+    target = alias or name
+    if name in df.columns:
+        return F.col(name).try_cast(dtype).alias(target)
+    return F.lit(None).cast(dtype).alias(target)

@@ -14,6 +14,12 @@ from shoplake.functions import round2, sales_line_id
 from shoplake.functions.batch import is_valid_batch_id
 
 
+def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values that occur more than once, with how many rows carry them."""
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
+    return counted.where(F.col("records") > 1)
+
+
 def duplicate_sales_lines(carts: DataFrame) -> DataFrame:
     """(batch, cart-product key) pairs sent more than once in one batch, before any deduplication."""
     lines = carts.where(F.col("id").isNotNull()).select(
@@ -22,8 +28,7 @@ def duplicate_sales_lines(carts: DataFrame) -> DataFrame:
     keyed = lines.where(F.col("product_id").isNotNull()).select(
         "batch_id", sales_line_id("id", "product_id").alias("sales_line_id")
     )
-    counted = keyed.groupBy("batch_id", "sales_line_id").agg(F.count(F.lit(1)).alias("records"))
-    return counted.where(F.col("records") > 1)
+    return duplicate_keys(keyed, ["batch_id", "sales_line_id"])
 
 
 def orphan_count(referring: DataFrame, key: str, dimension: DataFrame, dim_key: str | None = None) -> DataFrame:
