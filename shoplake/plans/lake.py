@@ -48,7 +48,7 @@ class Lake:
 
     # -- file system -------------------------------------------------------
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
 
     def _children(self, path: str) -> list[str]:
@@ -82,7 +82,7 @@ class Lake:
         """A bronze table with ``batch_id`` read back as text."""
         fields = [f for f in schema.fields if f.name != "batch_id"] + [StructField("batch_id", StringType())]
         path = self.path("bronze", table)
-        if not self._exists(path):
+        if not self.exists(path):
             return self.spark.createDataFrame([], StructType(fields))
         return self.spark.read.schema(StructType(fields)).parquet(path)
 
@@ -102,16 +102,17 @@ class Lake:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def _committed(self, layer: str, table: str) -> int | None:
+    def committed_version(self, layer: str, table: str) -> int | None:
+        """Number of the newest snapshot marked complete, or None."""
         base = self.path(layer, table)
         for v in reversed(self._versions(layer, table)):
-            if self._exists(f"{base}/v={v:08d}/_SUCCESS"):
+            if self.exists(f"{base}/v={v:08d}/_SUCCESS"):
                 return v
         return None
 
     def read(self, layer: str, table: str) -> DataFrame | None:
         """The newest committed snapshot, or None for a table never written."""
-        v = self._committed(layer, table)
+        v = self.committed_version(layer, table)
         if v is None:
             return None
         return self.spark.read.parquet(f"{self.path(layer, table)}/v={v:08d}")

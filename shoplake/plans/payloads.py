@@ -133,9 +133,7 @@ def ingest(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     landed = land_payloads(spark, lake, all_responses, dataset, on_new_fields="evolve")
     if landed:
         land_payloads(spark, lake, all_responses, dataset, batch_ids=[landed[0]], on_new_fields="evolve")
-    from pyspark.sql.types import _parse_datatype_string
-
-    table = lake.bronze(f"{dataset}_records", _parse_datatype_string(RECORD_TABLE_SCHEMA))
+    table = lake.bronze(f"{dataset}_records", spark.createDataFrame([], RECORD_TABLE_SCHEMA).schema)
     return table.select("batch_id", "response_id", "position", "record_id", "source_api", "dataset_name")
 
 

@@ -81,7 +81,7 @@ def write_epoch(df: DataFrame, lake: Lake, table: str, epoch: int, partition_by:
 
 def read_epochs(lake: Lake, table: str, schema: str | StructType) -> DataFrame:
     path = lake.path("stream", table)
-    if not lake._exists(path):
+    if not lake.exists(path):
         return lake.spark.createDataFrame([], schema)
     return lake.spark.read.schema(schema).parquet(path)
 
