@@ -10,6 +10,7 @@ CORE = [
     (reports, "brand_revenue"), (reports, "country_revenue"), (reports, "feed_key_quality"),
     (reports, "sales_point_in_time_attributes"), (reports, "product_history_versions"),
     (reports, "late_batch_arrivals"), (reports, "cart_total_mismatches"),
+    (reports, "customer_first_seen_cohorts"), (reports, "disappeared_entities"),
 ]
 
 
