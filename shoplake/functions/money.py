@@ -26,9 +26,23 @@ def round2(x) -> Column:
     return F.round(_c(x), 2).cast("double")
 
 
+_MICRO = 1_000_000
+
+
 def exact_sum(x) -> Column:
-    """Sum of a double column in decimal; null when every value is null."""
-    return F.sum(_c(x).cast(SUM_TYPE))
+    """Exact sum of a double money column, as ``decimal(38,6)``; null when every value is null.
+
+    Each value is taken in micro-units and split into whole units and the
+    micro-unit remainder; both parts are summed as ``long`` (fast, map-side
+    combinable, and independent of row order), then joined once per group.
+    Whole units of a line stay far below 2^53, so the split is exact.
+    """
+    micros = F.rint(_c(x) * F.lit(float(_MICRO))).cast("long")
+    whole = F.floor(micros / F.lit(_MICRO)).cast("long")
+    rest = micros - whole * F.lit(_MICRO)
+    return (
+        F.sum(whole).cast("decimal(38,6)") + F.sum(rest).cast("decimal(38,6)") / F.lit(_MICRO).cast("decimal(38,6)")
+    ).cast("decimal(38,6)")
 
 
 def safe_ratio(num, den) -> Column:
