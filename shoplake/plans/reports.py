@@ -155,3 +155,8 @@ def customer_first_seen_cohorts(spark: SparkSession, source_dir: str) -> DataFra
     """Customer cohorts by first batch and their cart activity later."""
     f = Feeds(spark, source_dir)
     return history.customer_first_seen_cohorts(f.users, f.carts)
+
+
+def cart_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity and value change of each cart between consecutive snapshots."""
+    return history.cart_snapshot_changes(Feeds(spark, source_dir).carts)

@@ -5,6 +5,8 @@ each rule independently of the DataFrame code; the tests compare the two.
 """
 
 from shoplake.plans.star_sql import (
+    CART_CANDIDATES_SQL,
+    SILVER_CART_COLUMNS,
     DIM_CARTS_SQL,
     DIM_CUSTOMERS_SQL,
     DIM_PRODUCTS_SQL,
@@ -222,6 +224,17 @@ SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY ba
 FROM s
 """
 
+CART_ROWS_SQL = _per_batch(CART_CANDIDATES_SQL, "cart_id", SILVER_CART_COLUMNS)
+
+CART_SNAPSHOT_CHANGES_SQL = f"""
+SELECT cart_id, batch_id, previous_batch, previous_quantity, quantity, quantity - previous_quantity AS quantity_change,
+  previous_net, net, {r2('net - previous_net')} AS net_change
+FROM (SELECT cart_id, batch_id, lag(batch_id) OVER w AS previous_batch, lag(total_quantity) OVER w AS previous_quantity,
+  total_quantity AS quantity, lag(cart_net_amount) OVER w AS previous_net, cart_net_amount AS net
+  FROM ({CART_ROWS_SQL}) WINDOW w AS (PARTITION BY cart_id ORDER BY batch_id))
+WHERE previous_batch IS NOT NULL
+"""
+
 PRICE_CHANGES_SQL = f"""
 SELECT product_id, batch_id, previous_batch, old_price, new_price,
   {rd('CAST((new_price - old_price) AS DECIMAL(38,12)) * 100 / NULLIF(CAST(old_price AS DECIMAL(38,12)), 0)')} AS change_pct

@@ -102,17 +102,14 @@ SILVER_CART_COLUMNS = [
     "cart_id", "customer_id", "cart_gross_amount", "cart_net_amount", "total_products",
     "total_quantity", "cart_discount_amount", "cart_discount_pct", "batch_id",
 ]
-SILVER_CARTS_SQL = latest(
-    f"""SELECT CAST(id AS INTEGER) AS cart_id, CAST(userId AS INTEGER) AS customer_id,
+CART_CANDIDATES_SQL = f"""SELECT CAST(id AS INTEGER) AS cart_id, CAST(userId AS INTEGER) AS customer_id,
     total AS cart_gross_amount, discountedTotal AS cart_net_amount,
     CAST(totalProducts AS INTEGER) AS total_products, CAST(totalQuantity AS INTEGER) AS total_quantity,
     total - discountedTotal AS cart_discount_amount,
     CASE WHEN total > 0 THEN {r2('(total - discountedTotal) / total * 100')} ELSE 0.0 END AS cart_discount_pct,
     batch_id
-    FROM cart_feed WHERE {VALID} AND id IS NOT NULL""",
-    ["cart_id"],
-    SILVER_CART_COLUMNS,
-)
+    FROM cart_feed WHERE {VALID} AND id IS NOT NULL"""
+SILVER_CARTS_SQL = latest(CART_CANDIDATES_SQL, ["cart_id"], SILVER_CART_COLUMNS)
 
 SILVER_CART_ITEM_COLUMNS = [
     "cart_id", "product_id", "customer_id", "product_name", "unit_price", "quantity",
