@@ -50,3 +50,18 @@ def review_id(product_id, email, ts) -> Column:
         F.concat_ws("|", _c(product_id).cast("string"), _c(email), utc_timestamp_text(ts)),
         256,
     )
+
+
+def row_fingerprint(*cols) -> list[Column]:
+    """Two independently seeded 64-bit hashes of whole rows, as columns ``_fp1`` and ``_fp2``.
+
+    The row is first written as JSON text (field names included, timestamps to
+    the microsecond), so a value moving between columns or nested fields
+    changes the text; hashing columns directly would not see that, because a
+    null column adds nothing to the hash. Deduplicating on the pair lets a
+    shuffle carry 16 bytes per row rather than every column; with 128 bits a
+    collision among 10^12 rows has a probability near 10^-15.
+    """
+    c = [F.col(x) if isinstance(x, str) else x for x in cols]
+    text = F.to_json(F.struct(*c), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return [F.xxhash64(text).alias("_fp1"), F.xxhash64(F.lit("second seed"), text).alias("_fp2")]

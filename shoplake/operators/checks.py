@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import round2, sales_line_id
+from shoplake.functions.keys import row_fingerprint
 from shoplake.functions.batch import is_valid_batch_id
 
 
@@ -79,9 +80,13 @@ def invalid_batch_rows(feeds: list[DataFrame]) -> DataFrame:
 
 
 def key_quality(feed: DataFrame, key) -> DataFrame:
-    """Rows, null keys, exact repeats and clashing keys per dataset and batch of one feed."""
-    cols = feed.columns
-    distinct_rows = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_key", key)
+    """Rows, null keys, exact repeats and clashing keys per dataset and batch of one feed.
+
+    Rows are compared by fingerprint, so only the fingerprint, the key and the
+    batch are shuffled, never the rows' text and nested arrays.
+    """
+    keyed = feed.select("dataset_name", "batch_id", key.alias("_key"), *row_fingerprint(*feed.columns))
+    distinct_rows = keyed.groupBy("dataset_name", "batch_id", "_key", "_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct_rows.groupBy("dataset_name", "batch_id", "_key").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )
@@ -125,8 +130,12 @@ def late_batch_arrivals(landed: DataFrame) -> DataFrame:
 
 
 def cart_total_mismatches(carts: DataFrame) -> DataFrame:
-    """Distinct cart snapshots whose header totals disagree with their own lines."""
-    distinct = carts.where(F.col("id").isNotNull()).distinct()
+    """Distinct cart snapshots whose header totals disagree with their own lines.
+
+    Repeated rows are dropped by fingerprint after the per-row sums are taken,
+    so the shuffle carries the six compared values rather than whole rows.
+    """
+    distinct = carts.where(F.col("id").isNotNull()).select("*", *row_fingerprint(*carts.columns))
     zero = F.lit(0).cast("decimal(30,6)")
     lines_total = F.coalesce(
         F.aggregate("products", zero, lambda acc, x: (acc + F.coalesce(x["total"].cast("decimal(30,6)"), zero)).cast("decimal(30,6)")),
@@ -144,7 +153,9 @@ def cart_total_mismatches(carts: DataFrame) -> DataFrame:
         round2(lines_total).alias("lines_total"),
         F.col("totalQuantity").alias("header_quantity"),
         lines_qty.alias("lines_quantity"),
-    )
+        "_fp1",
+        "_fp2",
+    ).dropDuplicates(["batch_id", "_fp1", "_fp2"]).drop("_fp1", "_fp2")
     differs = (
         F.col("header_total").isNull()
         | F.col("header_quantity").isNull()

@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from shoplake.functions import parse_iso_instant, round2, utc_date
 from shoplake.functions.batch import is_valid_batch_id
+from shoplake.functions.keys import row_fingerprint
 from shoplake.operators.latest import best_row
 from shoplake.operators.refine import PRODUCT_KEY, product_candidates
 from shoplake.plans.lake import Lake
@@ -88,7 +89,7 @@ def read_epochs(lake: Lake, table: str, schema: str | StructType) -> DataFrame:
 
 # -- cart line totals per batch -------------------------------------------------------------
 
-ROW_SCHEMA = "row_key string, id bigint, userId bigint, lines int, net decimal(30,6), batch_id string, epoch int"
+ROW_SCHEMA = "_fp1 bigint, _fp2 bigint, id bigint, userId bigint, lines int, net decimal(30,6), batch_id string, epoch int"
 
 
 def batch_line_totals(rows: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def streaming_batch_line_totals(spark: SparkSession, source_dir: str) -> DataFra
         )
         has_net = F.coalesce(F.exists("products", lambda x: x["discountedTotal"].isNotNull()), F.lit(False))
         summary = stream.where(is_valid_batch_id("batch_id")).select(
-            F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256).alias("row_key"),
+            *row_fingerprint(*cols),
             "id",
             "userId",
             F.coalesce(F.size("products"), F.lit(0)).alias("lines"),
@@ -125,7 +126,7 @@ def streaming_batch_line_totals(spark: SparkSession, source_dir: str) -> DataFra
             "batch_id",
         )
         # Rows equal in every column are one row, whichever micro-batch brings them.
-        return summary.dropDuplicates(["batch_id", "row_key"])
+        return summary.dropDuplicates(["batch_id", "_fp1", "_fp2"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, lake, "cart_rows", epoch, partition_by=["batch_id"])

@@ -21,6 +21,7 @@ from shoplake.functions import (
     utc_timestamp_text,
 )
 from shoplake.functions.batch import is_valid_batch_id
+from shoplake.functions.keys import row_fingerprint
 
 
 def one_col(spark, values, ddl, expr):
@@ -95,3 +96,18 @@ def test_review_id_is_utc_and_stable(spark):
 def test_batch_ids(spark):
     assert one_col(spark, ["20260302021500", "2026-03-06", " 20260302021500", "2026030202150", None], "string",
                    is_valid_batch_id) == [True, False, False, False, False]
+
+
+def test_row_fingerprint_sees_moved_values_and_microseconds(spark):
+    ts = dt.datetime(2026, 1, 1, 0, 0, 0, 417)
+    rows = [
+        ("x", None, ts, [("a", None)]),
+        (None, "x", ts, [("a", None)]),
+        ("x", None, ts.replace(microsecond=418), [("a", None)]),
+        ("x", None, ts, [(None, "a")]),
+        ("x", None, ts, [("a", None)]),
+    ]
+    df = spark.createDataFrame(rows, "a string, b string, t timestamp, l array<struct<p:string,q:string>>")
+    fps = [tuple(r) for r in df.select(*row_fingerprint(*df.columns)).collect()]
+    assert len(set(fps[:4])) == 4
+    assert fps[0] == fps[4]
