@@ -19,6 +19,18 @@ from pyspark.sql import functions as F
 AUDIT = ["created_timestamp", "updated_timestamp"]
 
 
+class DuplicateKeyError(ValueError):
+    """The rows to upsert hold a key more than once, so the upsert would be ambiguous."""
+
+
+def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
+    """Raise when a key (nulls equal) occurs more than once among the rows to upsert."""
+    repeated = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    if repeated:
+        sample = {k: repeated[0][k] for k in keys}
+        raise DuplicateKeyError(f"rows to upsert repeat the key {sample}; deduplicate them first")
+
+
 def stamp_new(df: DataFrame, clock: dt.datetime) -> DataFrame:
     """First write of a table: both audit timestamps are the clock."""
     ts = F.lit(clock).cast("timestamp")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.operators import ledger as ledger_ops
-from shoplake.operators.upsert import merge_state
+from shoplake.operators.upsert import assert_unique_keys, merge_state
 from shoplake.session import scratch_dir
 
 
@@ -134,7 +134,14 @@ class Lake:
         clock: dt.datetime,
         guarded: bool = True,
     ) -> DataFrame:
-        """Upsert one-row-per-key ``source``; guarded upserts never let an older batch win."""
+        """Upsert one-row-per-key ``source``; guarded upserts never let an older batch win.
+
+        A guarded upsert takes one batch, and first checks that it holds each
+        key once (nulls equal), since a repeated key would make the result
+        depend on row order.
+        """
+        if guarded:
+            assert_unique_keys(source, keys)
         current = self.read(layer, table)
         nxt = merge_state(current, source, keys, clock, "batch_id" if guarded else None)
         return self.commit(layer, table, nxt)

@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators.ordering import with_position
-from shoplake.operators.upsert import change_counts, merge_state
+from shoplake.operators.upsert import DuplicateKeyError, assert_unique_keys, change_counts, merge_state
 
 T1 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
@@ -54,3 +55,10 @@ def test_positions_are_dense_and_ordered(spark):
     want = sorted(data, key=lambda t: (-t[0], t[1]))
     assert [p for p, _, _ in got] == list(range(1, 501))
     assert [(g, i) for _, g, i in got] == want
+
+
+def test_repeated_keys_are_refused(spark):
+    dup = spark.createDataFrame([(1, None, "a", "20260101000000"), (1, None, "b", "20260101000000")], SCHEMA)
+    with pytest.raises(DuplicateKeyError):
+        assert_unique_keys(dup, ["k", "ts"])
+    assert_unique_keys(dup.limit(1), ["k", "ts"])
