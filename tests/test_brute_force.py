@@ -171,3 +171,46 @@ def test_review_days_equal_python(spark, sf0001):
 
 def test_folder_is_given():
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def same_value(conformed, original):
+    """A conformed value carries the original: numbers widened, nested values in text fields as JSON."""
+    if isinstance(conformed, dict):
+        return isinstance(original, dict) and all(same_value(v, original.get(k)) for k, v in conformed.items()) and all(
+            k in conformed or v is None or v == {} for k, v in original.items()
+        )
+    if isinstance(conformed, list):
+        return isinstance(original, list) and len(conformed) == len(original) and all(
+            same_value(a, b) for a, b in zip(conformed, original)
+        )
+    if isinstance(conformed, str) and not isinstance(original, str):
+        return json.loads(conformed) == original
+    if isinstance(conformed, bool) or isinstance(original, bool):
+        return conformed == original
+    if isinstance(conformed, (int, float)) and isinstance(original, (int, float)):
+        return float(conformed) == float(original)
+    return conformed == original
+
+
+def test_conformed_records_round_trip(spark, sf001):
+    originals = {}
+    for rid, ds, body, status in fetch(sf001, "SELECT response_id, dataset, body, http_status FROM '{dir}/api_responses.parquet'"):
+        if status != 200 or (rid, 0) in originals:
+            continue
+        try:
+            value = json.loads(body) if body is not None else None
+        except ValueError:
+            continue
+        if isinstance(value, list):
+            recs = value
+        elif isinstance(value, dict):
+            inner = value.get(ENVELOPE[ds])
+            recs = inner if isinstance(inner, list) else [value]
+        else:
+            recs = []
+        for i, rec in enumerate(recs):
+            originals[(rid, i)] = rec
+    rows = payloads.conform_payload_records(spark, sf001).collect()
+    assert len(rows) == len(originals)
+    bad = [(r.response_id, r.position) for r in rows if not same_value(json.loads(r.record), originals[(r.response_id, r.position)])]
+    assert not bad, bad[:5]
