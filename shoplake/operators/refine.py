@@ -5,6 +5,10 @@ columns of every feed row of valid batches (one row per key per row of the
 feed); ``silver_*`` keeps the current row per key over all batches given. The
 incremental pipeline feeds the candidates of one batch to a guarded upsert;
 running all batches at once gives the same state in one plan.
+
+Casts are lenient by default: a value that does not fit its type becomes null
+(and a null key drops the row). ``strict=True`` makes such a value fail the
+job instead, for runs that must stop on bad input.
 """
 
 from __future__ import annotations
@@ -34,14 +38,23 @@ CART_ITEM_KEY = ["cart_id", "product_id"]
 REVIEW_KEY = ["product_id", "reviewer_email", "review_timestamp"]
 
 
-def _int(c: str):
-    return F.col(c).try_cast("int")
+def _int(c: str, strict: bool = False):
+    """An integer column: a value that does not fit becomes null, or with ``strict`` fails the job.
+
+    Strictness does not depend on the session's ANSI setting.
+    """
+    col = F.col(c)
+    lenient = col.try_cast("int")
+    if not strict:
+        return lenient
+    message = F.concat(F.lit(f"{c} does not fit an integer: "), col.cast("string"))
+    return F.when(col.isNotNull() & lenient.isNull(), F.raise_error(message)).otherwise(lenient)
 
 
-def product_candidates(products: DataFrame) -> DataFrame:
+def product_candidates(products: DataFrame, strict: bool = False) -> DataFrame:
     """Typed product rows with normalised names, net price and inventory risk."""
     return products.select(
-        _int("id").alias("product_id"),
+        _int("id", strict).alias("product_id"),
         title_case("title").alias("product_name"),
         F.col("description").alias("product_description"),
         F.lower("category").alias("category_slug"),
@@ -51,9 +64,9 @@ def product_candidates(products: DataFrame) -> DataFrame:
         F.col("discountPercentage").alias("discount_pct"),
         net_unit_price("price", "discountPercentage").alias("net_unit_price"),
         "rating",
-        _int("stock").alias("stock_quantity"),
+        _int("stock", strict).alias("stock_quantity"),
         F.col("availabilityStatus").alias("availability_status"),
-        _int("minimumOrderQuantity").alias("minimum_order_quantity"),
+        _int("minimumOrderQuantity", strict).alias("minimum_order_quantity"),
         F.col("warrantyInformation").alias("warranty_information"),
         F.col("shippingInformation").alias("shipping_information"),
         F.col("returnPolicy").alias("return_policy"),
@@ -78,15 +91,15 @@ def category_candidates(categories: DataFrame) -> DataFrame:
     )
 
 
-def customer_candidates(users: DataFrame) -> DataFrame:
+def customer_candidates(users: DataFrame, strict: bool = False) -> DataFrame:
     """Customers with full name, flattened address and company, birth date and age group."""
     return users.select(
-        _int("id").alias("customer_id"),
+        _int("id", strict).alias("customer_id"),
         full_name("firstName", "lastName").alias("customer_name"),
         "email",
         "phone",
         "gender",
-        _int("age").alias("age"),
+        _int("age", strict).alias("age"),
         parse_ymd_date("birthDate").alias("birth_date"),
         F.col("address.city").alias("city"),
         F.col("address.state").alias("state"),
@@ -100,35 +113,35 @@ def customer_candidates(users: DataFrame) -> DataFrame:
     ).where(F.col("customer_id").isNotNull())
 
 
-def cart_candidates(carts: DataFrame) -> DataFrame:
+def cart_candidates(carts: DataFrame, strict: bool = False) -> DataFrame:
     """Cart headers with the source's totals and the derived discount."""
     gross, net = F.col("total"), F.col("discountedTotal")
     return carts.select(
-        _int("id").alias("cart_id"),
-        _int("userId").alias("customer_id"),
+        _int("id", strict).alias("cart_id"),
+        _int("userId", strict).alias("customer_id"),
         gross.alias("cart_gross_amount"),
         net.alias("cart_net_amount"),
-        _int("totalProducts").alias("total_products"),
-        _int("totalQuantity").alias("total_quantity"),
+        _int("totalProducts", strict).alias("total_products"),
+        _int("totalQuantity", strict).alias("total_quantity"),
         (gross - net).alias("cart_discount_amount"),
         discount_pct(gross, net).alias("cart_discount_pct"),
         "batch_id",
     ).where(F.col("cart_id").isNotNull())
 
 
-def cart_item_candidates(carts: DataFrame) -> DataFrame:
+def cart_item_candidates(carts: DataFrame, strict: bool = False) -> DataFrame:
     """One row per cart line with both ids present; the line's own totals."""
     lines = carts.where(F.col("id").isNotNull()).select(
         "id", "userId", "batch_id", F.explode("products").alias("line")
     )
     gross, net = F.col("line.total"), F.col("line.discountedTotal")
     return lines.select(
-        _int("id").alias("cart_id"),
-        F.col("line.id").try_cast("int").alias("product_id"),
-        _int("userId").alias("customer_id"),
+        _int("id", strict).alias("cart_id"),
+        _int("line.id", strict).alias("product_id"),
+        _int("userId", strict).alias("customer_id"),
         F.col("line.title").alias("product_name"),
         F.col("line.price").alias("unit_price"),
-        F.col("line.quantity").try_cast("int").alias("quantity"),
+        _int("line.quantity", strict).alias("quantity"),
         gross.alias("line_gross_amount"),
         F.col("line.discountPercentage").alias("line_discount_pct"),
         net.alias("line_net_amount"),
@@ -137,18 +150,18 @@ def cart_item_candidates(carts: DataFrame) -> DataFrame:
     ).where(F.col("cart_id").isNotNull() & F.col("product_id").isNotNull())
 
 
-def review_candidates(products: DataFrame) -> DataFrame:
+def review_candidates(products: DataFrame, strict: bool = False) -> DataFrame:
     """One row per embedded review of a product row, with a sentiment label."""
     reviews = products.where(F.col("id").isNotNull()).select(
         "id", "title", "category", "batch_id", F.explode("reviews").alias("r")
     )
     return reviews.select(
-        _int("id").alias("product_id"),
+        _int("id", strict).alias("product_id"),
         F.col("r.reviewerEmail").alias("reviewer_email"),
         parse_iso_instant("r.date").alias("review_timestamp"),
         F.col("title").alias("product_name"),
         F.lower("category").alias("category_slug"),
-        F.col("r.rating").try_cast("int").alias("review_rating"),
+        _int("r.rating", strict).alias("review_rating"),
         F.col("r.comment").alias("review_comment"),
         F.col("r.reviewerName").alias("reviewer_name"),
         sentiment_label("r.rating").alias("sentiment_label"),
@@ -156,25 +169,25 @@ def review_candidates(products: DataFrame) -> DataFrame:
     ).where(F.col("product_id").isNotNull() & F.col("reviewer_email").isNotNull())
 
 
-def silver_products(products: DataFrame) -> DataFrame:
-    return latest_per_key(product_candidates(products), PRODUCT_KEY)
+def silver_products(products: DataFrame, strict: bool = False) -> DataFrame:
+    return latest_per_key(product_candidates(products, strict), PRODUCT_KEY)
 
 
 def silver_categories(categories: DataFrame) -> DataFrame:
     return latest_per_key(category_candidates(categories), CATEGORY_KEY)
 
 
-def silver_customers(users: DataFrame) -> DataFrame:
-    return latest_per_key(customer_candidates(users), CUSTOMER_KEY)
+def silver_customers(users: DataFrame, strict: bool = False) -> DataFrame:
+    return latest_per_key(customer_candidates(users, strict), CUSTOMER_KEY)
 
 
-def silver_carts(carts: DataFrame) -> DataFrame:
-    return latest_per_key(cart_candidates(carts), CART_KEY)
+def silver_carts(carts: DataFrame, strict: bool = False) -> DataFrame:
+    return latest_per_key(cart_candidates(carts, strict), CART_KEY)
 
 
-def silver_cart_items(carts: DataFrame) -> DataFrame:
-    return latest_per_key(cart_item_candidates(carts), CART_ITEM_KEY)
+def silver_cart_items(carts: DataFrame, strict: bool = False) -> DataFrame:
+    return latest_per_key(cart_item_candidates(carts, strict), CART_ITEM_KEY)
 
 
-def silver_product_reviews(products: DataFrame) -> DataFrame:
-    return latest_per_key(review_candidates(products), REVIEW_KEY)
+def silver_product_reviews(products: DataFrame, strict: bool = False) -> DataFrame:
+    return latest_per_key(review_candidates(products, strict), REVIEW_KEY)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.functions import (
@@ -22,6 +23,7 @@ from shoplake.functions import (
 )
 from shoplake.functions.batch import is_valid_batch_id
 from shoplake.functions.keys import row_fingerprint
+from shoplake.operators.refine import cart_candidates
 
 
 def one_col(spark, values, ddl, expr):
@@ -111,3 +113,15 @@ def test_row_fingerprint_sees_moved_values_and_microseconds(spark):
     fps = [tuple(r) for r in df.select(*row_fingerprint(*df.columns)).collect()]
     assert len(set(fps[:4])) == 4
     assert fps[0] == fps[4]
+
+
+def test_strict_casts_fail_lenient_ones_drop(spark):
+
+    # Made-up cart rows: the second id does not fit a 32-bit integer.
+    rows = [(1, 5, 10.0, 9.0, 1, 1, "20260101000000"), (2**40, 5, 10.0, 9.0, 1, 1, "20260101000000")]
+    carts = spark.createDataFrame(
+        rows, "id bigint, userId bigint, total double, discountedTotal double, totalProducts bigint, totalQuantity bigint, batch_id string"
+    )
+    assert [r.cart_id for r in cart_candidates(carts).collect()] == [1]
+    with pytest.raises(Exception, match="does not fit an integer"):
+        cart_candidates(carts, strict=True).collect()
