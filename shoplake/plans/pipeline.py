@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import extract, refine, star
 from shoplake.operators.latest import latest_per_key
-from shoplake.operators.ledger import DONE, OPEN, next_batch
+from shoplake.operators.ledger import OPEN, next_batch
 from shoplake.plans.lake import Lake
 from shoplake.plans.star import SNAPSHOT_DATE, Star
 from shoplake.sources.feeds import FEEDS, Feeds, invalid_rows
