@@ -98,6 +98,12 @@ class Star:
         return views.product_review_health(self.dim_products, self.silver_product_reviews)
 
 
+def named(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as a view of the session under ``name`` and return it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current typed products: normalised names, net price, inventory risk."""
     return Star(spark, source_dir).silver_products
@@ -154,23 +160,23 @@ def fact_product_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue per product category."""
-    return Star(spark, source_dir).category_revenue
+    """Revenue per product category. Also queryable by name in the session."""
+    return named(Star(spark, source_dir).category_revenue, "category_revenue")
 
 
 def customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Value and segment per customer, including customers who never bought."""
-    return Star(spark, source_dir).customer_value
+    """Value and segment per customer, including customers who never bought. Also queryable by name in the session."""
+    return named(Star(spark, source_dir).customer_value, "customer_value")
 
 
 def inventory_risk_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stock risk, replenishment priority and sales per product."""
-    return Star(spark, source_dir).inventory_risk_report
+    """Stock risk, replenishment priority and sales per product. Also queryable by name in the session."""
+    return named(Star(spark, source_dir).inventory_risk_report, "inventory_risk_report")
 
 
 def product_review_health(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Review health per product."""
-    return Star(spark, source_dir).product_review_health
+    """Review health per product. Also queryable by name in the session."""
+    return named(Star(spark, source_dir).product_review_health, "product_review_health")
 
 
 def category_revenue_ranked(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,3 +35,31 @@ def test_report_on_odd_rows(spark, odd_dir, duck_odd, name):
 @pytest.mark.parametrize("name", LEDGER)
 def test_ledger_matches_duckdb(spark, sf001, duck001, name):
     compare_job(getattr(ledger, name)(spark, sf001), duck001, sql_for(name))
+
+
+def test_incremental_history_equals_one_plan(spark, sf001, duck001):
+    from shoplake.plans import history
+
+    compare_job(history.product_history_versions(spark, sf001), duck001, reports_sql.PRODUCT_HISTORY_VERSIONS_SQL)
+
+
+def test_history_refuses_an_older_batch_and_ignores_a_repeat(spark, sf0001):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from shoplake.operators.history import PRODUCT_TRACKED, product_rows_per_batch
+    from shoplake.plans.history import OutOfOrderBatch, VersionHistory
+    from shoplake.plans.lake import Lake
+    from shoplake.sources.feeds import Feeds
+
+    rows = product_rows_per_batch(Feeds(spark, sf0001).products).select("product_id", "batch_id", *PRODUCT_TRACKED)
+    batches = sorted(r.batch_id for r in rows.select("batch_id").distinct().collect())
+    h = VersionHistory(Lake.scratch(spark, "test-history"), "products", "product_id", PRODUCT_TRACKED)
+    def of(b):
+        return rows.where(F.col("batch_id") == b).drop("batch_id")
+
+    h.apply(batches[1], of(batches[1]))
+    h.apply(batches[1], of(batches[1]))
+    assert h.applied() == [batches[1]]
+    with pytest.raises(OutOfOrderBatch):
+        h.apply(batches[0], of(batches[0]))

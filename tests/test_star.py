@@ -36,3 +36,9 @@ def test_matches_duckdb_sf001(spark, sf001, duck001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES[:15], ids=[c[0] for c in CASES[:15]])
 def test_matches_duckdb_odd(spark, odd_dir, duck_odd, name, sql):
     compare_job(getattr(star, name)(spark, odd_dir), duck_odd, sql)
+
+
+def test_views_are_queryable_by_name(spark, sf001):
+    for name in ("category_revenue", "customer_value", "inventory_risk_report", "product_review_health"):
+        df = getattr(star, name)(spark, sf001)
+        assert spark.table(name).count() == df.count()
