@@ -80,9 +80,16 @@ def cart_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invalid_batch_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows per dataset and malformed batch id, set aside from every layer."""
+    """Rows per dataset and malformed batch id, written unchanged to quarantine tables and counted there."""
+    from shoplake.plans.lake import Lake
+    from shoplake.sources.feeds import invalid_rows
+
     f = Feeds(spark, source_dir)
-    return checks.invalid_batch_rows([f.raw(d) for d in FEEDS])
+    lake = Lake.scratch(spark, "quarantine")
+    for dataset in FEEDS:
+        lake.quarantine(invalid_rows(f.raw(dataset)), dataset)
+    kept = [spark.read.schema(f.raw(d).schema).parquet(lake.path("quarantine", d)) for d in FEEDS]
+    return checks.invalid_batch_rows(kept)
 
 
 def feed_key_quality(spark: SparkSession, source_dir: str) -> DataFrame:
