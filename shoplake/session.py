@@ -36,3 +36,35 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/shoplake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(input_bytes: int, executor_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark SQL settings sized for reading ``input_bytes`` on ``executor_cores`` cores in total.
+
+    Adaptive execution re-plans at every shuffle: it coalesces small shuffle
+    partitions, splits skewed ones (a hot customer or product), and turns a
+    sort-merge join into a broadcast only after measuring the smaller side.
+    The initial shuffle partition count is sized so each holds about
+    ``partition_bytes`` before coalescing, and never fewer than two per core.
+    Nothing here is applied automatically; a job's entry point may set these
+    on its own session.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set the given SQL settings on a session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

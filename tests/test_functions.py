@@ -125,3 +125,13 @@ def test_strict_casts_fail_lenient_ones_drop(spark):
     assert [r.cart_id for r in cart_candidates(carts).collect()] == [1]
     with pytest.raises(Exception, match="does not fit an integer"):
         cart_candidates(carts, strict=True).collect()
+
+
+def test_cluster_settings_scale_with_input():
+    from shoplake.session import cluster_settings
+
+    small = cluster_settings(1 << 30, executor_cores=8)
+    large = cluster_settings(100 << 40, executor_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
