@@ -17,7 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.history import PRODUCT_TRACKED, merge_versions, product_rows_per_batch, version_table
+from shoplake.operators.history import (
+    ADDRESS_TRACKED,
+    PRODUCT_TRACKED,
+    customer_rows_per_batch,
+    merge_versions,
+    product_rows_per_batch,
+    version_table,
+)
 from shoplake.plans.lake import Lake
 from shoplake.sources.feeds import Feeds
 
@@ -74,13 +81,31 @@ PRODUCT_CLOSED_SCHEMA = (
 )
 
 
+CUSTOMER_CLOSED_SCHEMA = (
+    "customer_id int, version int, valid_from_batch string, city string, state string, country string, "
+    "postal_code string, valid_to_batch string"
+)
+
+
+def build_history(
+    spark: SparkSession, rows: DataFrame, name: str, key: str, tracked: list[str], closed_schema: str
+) -> DataFrame:
+    """Merge per-batch rows into a fresh history, batch by batch in id order, and return it."""
+    lake = Lake.scratch(spark, f"{name}-history")
+    rows = rows.select(key, "batch_id", *tracked).checkpoint(eager=True)
+    history = VersionHistory(lake, name, key, tracked)
+    for batch_id in sorted(r.batch_id for r in rows.select("batch_id").distinct().collect()):
+        history.apply(batch_id, rows.where(F.col("batch_id") == batch_id).drop("batch_id"))
+    return history.table(closed_schema)
+
+
 def product_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product versions over batches, merged batch by batch into a history table."""
-    lake = Lake.scratch(spark, "product-history")
-    rows = product_rows_per_batch(Feeds(spark, source_dir).products).select("product_id", "batch_id", *PRODUCT_TRACKED)
-    rows = rows.checkpoint(eager=True)
-    history = VersionHistory(lake, "products", "product_id", PRODUCT_TRACKED)
-    batches = sorted(r.batch_id for r in rows.select("batch_id").distinct().collect())
-    for batch_id in batches:
-        history.apply(batch_id, rows.where(F.col("batch_id") == batch_id).drop("batch_id"))
-    return history.table(PRODUCT_CLOSED_SCHEMA)
+    rows = product_rows_per_batch(Feeds(spark, source_dir).products)
+    return build_history(spark, rows, "products", "product_id", PRODUCT_TRACKED, PRODUCT_CLOSED_SCHEMA)
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer address versions over batches, merged batch by batch into a history table."""
+    rows = customer_rows_per_batch(Feeds(spark, source_dir).users)
+    return build_history(spark, rows, "customers", "customer_id", ADDRESS_TRACKED, CUSTOMER_CLOSED_SCHEMA)

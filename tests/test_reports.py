@@ -41,6 +41,7 @@ def test_incremental_history_equals_one_plan(spark, sf001, duck001):
     from shoplake.plans import history
 
     compare_job(history.product_history_versions(spark, sf001), duck001, reports_sql.PRODUCT_HISTORY_VERSIONS_SQL)
+    compare_job(history.customer_address_history(spark, sf001), duck001, reports_sql.CUSTOMER_ADDRESS_HISTORY_SQL)
 
 
 def test_history_refuses_an_older_batch_and_ignores_a_repeat(spark, sf0001):
