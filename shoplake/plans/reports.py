@@ -167,3 +167,10 @@ def customer_first_seen_cohorts(spark: SparkSession, source_dir: str) -> DataFra
 def cart_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantity and value change of each cart between consecutive snapshots."""
     return history.cart_snapshot_changes(Feeds(spark, source_dir).carts)
+
+
+def line_price_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cart lines priced differently from the catalog at the time, per product."""
+    s = Star(spark, source_dir)
+    asof = history.sales_point_in_time_attributes(s.silver_cart_items, s.feeds.products)
+    return history.line_price_deviations(s.silver_cart_items, asof)

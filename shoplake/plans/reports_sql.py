@@ -323,3 +323,13 @@ SELECT b AS batch_id, 'in_progress', TIMESTAMPTZ '2026-03-10 02:00:00+00', TIMES
 FROM (VALUES ('20260310020000'), ('20260309020717')) v(b)
 WHERE b NOT IN (SELECT batch_id FROM batch_runs WHERE status = 'in_progress')
 """
+
+LINE_PRICE_DEVIATIONS_SQL = f"""
+WITH i AS ({SILVER_CART_ITEMS_SQL}), a AS ({SALES_POINT_IN_TIME_ATTRIBUTES_SQL}),
+j AS (SELECT i.product_id, i.unit_price, a.list_price FROM i LEFT JOIN a ON i.cart_id = a.cart_id AND i.product_id = a.product_id)
+SELECT product_id, count(*) AS lines,
+  count(*) FILTER (WHERE unit_price IS NOT NULL AND list_price IS NOT NULL) AS priced_lines,
+  count(*) FILTER (WHERE unit_price IS NOT NULL AND list_price IS NOT NULL AND abs(unit_price - list_price) > 0.005) AS deviating_lines,
+  {r2('max(CASE WHEN unit_price IS NOT NULL AND list_price IS NOT NULL AND list_price <> 0 THEN abs(unit_price - list_price) / abs(list_price) * 100 END)')} AS max_deviation_pct
+FROM j GROUP BY product_id
+"""

@@ -13,7 +13,7 @@ REPORTS = [
     "late_batch_arrivals", "extract_cart_items", "extract_product_reviews", "product_history_versions",
     "customer_address_history", "price_changes", "stock_movements", "disappeared_entities",
     "batch_revenue_trend", "sales_point_in_time_attributes", "customer_first_seen_cohorts",
-    "cart_snapshot_changes",
+    "cart_snapshot_changes", "line_price_deviations",
 ]
 LEDGER = ["batch_history", "batch_ledger_audit", "next_batch_to_run", "batch_complete", "batch_open"]
 
