@@ -24,6 +24,7 @@ from shoplake.operators.history import (
     merge_versions,
     product_rows_per_batch,
     version_table,
+    versions,
 )
 from shoplake.plans.lake import Lake
 from shoplake.sources.feeds import Feeds
@@ -62,6 +63,27 @@ class VersionHistory:
         marker = self.lake.spark.createDataFrame([(b,) for b in done + [batch_id]], "batch_id string")
         self.lake.commit("history", f"{self.name}_applied", marker)
 
+    def bulk_load(self, rows: DataFrame) -> None:
+        """Build an empty history from many batches in one plan.
+
+        ``rows`` holds one row per key and batch (with ``batch_id``). The result
+        is the state that applying those batches one by one would leave.
+        """
+        if self.applied():
+            raise RuntimeError(f"history {self.name} already holds batches; merge new ones with apply()")
+        all_versions = versions(rows, self.key, self.tracked)
+        closed = all_versions.where(F.col("valid_to_batch").isNotNull())
+        (
+            closed.select(self.key, "version", "valid_from_batch", *self.tracked, "valid_to_batch")
+            .write.partitionBy("valid_to_batch")
+            .parquet(self.closed_path)
+        )
+        current = all_versions.where(F.col("valid_to_batch").isNull()).select(
+            self.key, "version", "valid_from_batch", *self.tracked
+        )
+        self.lake.commit("history", f"{self.name}_current", current)
+        self.lake.commit("history", f"{self.name}_applied", rows.select("batch_id").distinct())
+
     def table(self, closed_schema: str) -> DataFrame:
         spark = self.lake.spark
         current = self.lake.read("history", f"{self.name}_current")
@@ -90,12 +112,19 @@ CUSTOMER_CLOSED_SCHEMA = (
 def build_history(
     spark: SparkSession, rows: DataFrame, name: str, key: str, tracked: list[str], closed_schema: str
 ) -> DataFrame:
-    """Merge per-batch rows into a fresh history, batch by batch in id order, and return it."""
+    """Bulk-load every batch but the newest into a fresh history, merge the newest, and return it.
+
+    This is how the history is run: one plan for the backlog, then one merge per new batch.
+    """
     lake = Lake.scratch(spark, f"{name}-history")
     rows = rows.select(key, "batch_id", *tracked).checkpoint(eager=True)
     history = VersionHistory(lake, name, key, tracked)
-    for batch_id in sorted(r.batch_id for r in rows.select("batch_id").distinct().collect()):
-        history.apply(batch_id, rows.where(F.col("batch_id") == batch_id).drop("batch_id"))
+    batches = sorted(r.batch_id for r in rows.select("batch_id").distinct().collect())
+    if batches:
+        newest = batches[-1]
+        if len(batches) > 1:
+            history.bulk_load(rows.where(F.col("batch_id") < newest))
+        history.apply(newest, rows.where(F.col("batch_id") == newest).drop("batch_id"))
     return history.table(closed_schema)
 
 

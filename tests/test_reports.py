@@ -64,3 +64,18 @@ def test_history_refuses_an_older_batch_and_ignores_a_repeat(spark, sf0001):
     assert h.applied() == [batches[1]]
     with pytest.raises(OutOfOrderBatch):
         h.apply(batches[0], of(batches[0]))
+
+
+def test_history_merged_one_by_one_equals_bulk(spark, sf001, duck001):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators.history import PRODUCT_TRACKED, product_rows_per_batch
+    from shoplake.plans.history import PRODUCT_CLOSED_SCHEMA, VersionHistory
+    from shoplake.plans.lake import Lake
+    from shoplake.sources.feeds import Feeds
+
+    rows = product_rows_per_batch(Feeds(spark, sf001).products).select("product_id", "batch_id", *PRODUCT_TRACKED)
+    h = VersionHistory(Lake.scratch(spark, "test-one-by-one"), "products", "product_id", PRODUCT_TRACKED)
+    for b in sorted(r.batch_id for r in rows.select("batch_id").distinct().collect()):
+        h.apply(b, rows.where(F.col("batch_id") == b).drop("batch_id"))
+    compare_job(h.table(PRODUCT_CLOSED_SCHEMA), duck001, reports_sql.PRODUCT_HISTORY_VERSIONS_SQL)
