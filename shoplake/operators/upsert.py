@@ -43,8 +43,14 @@ def merge_state(
     keys: Sequence[str],
     clock: dt.datetime,
     version_col: str | None = "batch_id",
+    null_safe: bool = True,
 ) -> DataFrame:
-    """Next state of a keyed table after upserting ``source`` (one row per key)."""
+    """Next state of a keyed table after upserting ``source`` (one row per key).
+
+    Keys match null-safely by default. Where keys are never null, ``null_safe=False``
+    joins on plain equality, which lets a target stored in buckets of the key
+    be joined without shuffling it.
+    """
     if target is None:
         return stamp_new(source, clock)
     cols = [c for c in source.columns]
@@ -53,7 +59,8 @@ def merge_state(
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("_in_s"))
     cond = None
     for k in keys:
-        part = F.col(f"t_{k}").eqNullSafe(F.col(f"s_{k}"))
+        left, right = F.col(f"t_{k}"), F.col(f"s_{k}")
+        part = left.eqNullSafe(right) if null_safe else left == right
         cond = part if cond is None else cond & part
     j = t.join(s, cond, "full_outer")
     in_t = F.col("_in_t").isNotNull()

@@ -20,6 +20,7 @@ supports it, ``DataFrame.mergeInto`` with the same conditions is the cheaper pat
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +33,29 @@ from shoplake.session import scratch_dir
 
 
 class Lake:
-    """Tables of one lake root."""
+    """Tables of one lake root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``buckets``, keyed tables whose keys are never null are stored in that
+    many buckets of the key (and registered as external catalog tables of the
+    session), so each upsert shuffles only the incoming rows: the stored side
+    is read bucket by bucket, and the join's tasks, one per bucket, write the
+    next snapshot's buckets directly. Without the catalog entry (a new session)
+    the same folders read as plain Parquet.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self._prefix = "shoplake_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Lake":
+    def scratch(cls, spark: SparkSession, purpose: str, buckets: int | None = None) -> "Lake":
         """A new, empty lake under the session's checkpoint folder."""
-        return cls(spark, scratch_dir(spark, purpose))
+        return cls(spark, scratch_dir(spark, purpose), buckets)
 
     # -- file system -------------------------------------------------------
 
@@ -110,18 +121,36 @@ class Lake:
                 return v
         return None
 
+    def _catalog_name(self, layer: str, table: str, version: int) -> str:
+        return f"{self._prefix}_{layer}_{table}_v{version:08d}"
+
     def read(self, layer: str, table: str) -> DataFrame | None:
         """The newest committed snapshot, or None for a table never written."""
         v = self.committed_version(layer, table)
         if v is None:
             return None
+        name = self._catalog_name(layer, table, v)
+        if self.buckets and self.spark.catalog.tableExists(name):
+            return self.spark.table(name)
         return self.spark.read.parquet(f"{self.path(layer, table)}/v={v:08d}")
 
-    def commit(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+    def commit(self, layer: str, table: str, df: DataFrame, bucket_by: Sequence[str] | None = None) -> DataFrame:
         """Write ``df`` as the table's next snapshot and return it as read back."""
         versions = self._versions(layer, table)
         nxt = (versions[-1] + 1) if versions else 1
         target = f"{self.path(layer, table)}/v={nxt:08d}"
+        if self.buckets and bucket_by:
+            name = self._catalog_name(layer, table, nxt)
+            (
+                df.write.mode("errorifexists")
+                .bucketBy(self.buckets, *bucket_by)
+                .sortBy(*bucket_by)
+                .option("path", target)
+                .saveAsTable(name)
+            )
+            if versions:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(layer, table, versions[-1])}")
+            return self.spark.table(name)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
@@ -133,6 +162,7 @@ class Lake:
         keys: Sequence[str],
         clock: dt.datetime,
         guarded: bool = True,
+        keys_nullable: bool = True,
     ) -> DataFrame:
         """Upsert one-row-per-key ``source``; guarded upserts never let an older batch win.
 
@@ -143,8 +173,8 @@ class Lake:
         if guarded:
             assert_unique_keys(source, keys)
         current = self.read(layer, table)
-        nxt = merge_state(current, source, keys, clock, "batch_id" if guarded else None)
-        return self.commit(layer, table, nxt)
+        nxt = merge_state(current, source, keys, clock, "batch_id" if guarded else None, null_safe=keys_nullable)
+        return self.commit(layer, table, nxt, bucket_by=None if keys_nullable else keys)
 
     def overwrite(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         return self.commit(layer, table, df)

@@ -43,6 +43,9 @@ SILVER = {
     "product_reviews": ("products", refine.review_candidates, refine.REVIEW_KEY),
 }
 
+# Silver tables whose key may hold a null (a review without a readable time).
+NULLABLE_KEYS = {"product_reviews"}
+
 GOLD_KEYS = {
     "dim_products": ["product_id"],
     "dim_customers": ["customer_id"],
@@ -134,7 +137,8 @@ class Pipeline:
         def refine_one(table: str) -> None:
             bronze_table, candidates, keys = SILVER[table]
             rows = latest_per_key(candidates(self.bronze(bronze_table, batch_id)), keys)
-            self.lake.upsert("silver", table, rows, keys, clock, guarded=True)
+            nullable = table in NULLABLE_KEYS
+            self.lake.upsert("silver", table, rows, keys, clock, guarded=True, keys_nullable=nullable)
 
         run_concurrently([lambda t=t: refine_one(t) for t in SILVER])
 
@@ -157,7 +161,10 @@ class Pipeline:
             "dim_carts": star.dim_carts(self.silver("carts")),
         }
         run_concurrently(
-            [lambda t=t, df=df: self.lake.upsert("gold", t, df, GOLD_KEYS[t], clock, guarded=False) for t, df in dims.items()]
+            [
+                lambda t=t, df=df: self.lake.upsert("gold", t, df, GOLD_KEYS[t], clock, guarded=False, keys_nullable=False)
+                for t, df in dims.items()
+            ]
         )
 
     def build_facts(self, clock: dt.datetime) -> None:
@@ -169,7 +176,7 @@ class Pipeline:
             "fact_product_reviews": star.fact_product_reviews(self.silver("product_reviews"), products),
         }
         tasks = [
-            lambda t=t, df=df: self.lake.upsert("gold", t, df, GOLD_KEYS[t], clock, guarded=False)
+            lambda t=t, df=df: self.lake.upsert("gold", t, df, GOLD_KEYS[t], clock, guarded=False, keys_nullable=False)
             for t, df in facts.items()
         ]
         tasks.append(lambda: self.lake.overwrite("gold", "ref_inventory_status", star.ref_inventory_status(self.spark)))

@@ -68,3 +68,16 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
     """Set the given SQL settings on a session."""
     for key, value in settings.items():
         spark.conf.set(key, value)
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's own summary."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def bucket_count(total_bytes: int, bytes_per_bucket: int = 256 << 20, most: int = 4096) -> int:
+    """Buckets for keyed tables fed by ``total_bytes`` of input: about 256 MB each, 2 to ``most``."""
+    return max(2, min(most, -(-total_bytes // bytes_per_bucket)))

@@ -135,3 +135,11 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_bucket_count_follows_input_volume():
+    from shoplake.session import bucket_count
+
+    assert bucket_count(3 << 20) == 2
+    assert bucket_count(10 << 30) == 40
+    assert bucket_count(100 << 40) == 4096

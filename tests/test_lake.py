@@ -57,3 +57,23 @@ def test_ledger_is_created_once_and_never_cleared(spark):
     rows = lake.ledger().collect()
     assert [(r.batch_id, r.status) for r in rows] == [("20260101000000", "completed")]
     assert rows[0].updated_timestamp > rows[0].created_timestamp
+
+
+def test_bucketed_upsert_shuffles_only_incoming_rows(spark):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators.upsert import merge_state
+
+    lake = Lake.scratch(spark, "test-buckets", buckets=8)
+    first = spark.range(1000).select(F.col("id").cast("int").alias("k"), F.lit("a").alias("v"), F.lit("20260101000000").alias("batch_id"))
+    lake.upsert("silver", "t", first, ["k"], CLOCK, keys_nullable=False)
+    incoming = spark.range(500, 1500).select(
+        F.col("id").cast("int").alias("k"), F.lit("b").alias("v"), F.lit("20260102000000").alias("batch_id")
+    )
+    plan = merge_state(lake.read("silver", "t"), incoming, ["k"], CLOCK, null_safe=False)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    lake.upsert("silver", "t", incoming, ["k"], CLOCK + dt.timedelta(days=1), keys_nullable=False)
+    got = lake.read("silver", "t")
+    assert got.count() == 1500 and got.where("v = 'b'").count() == 1000
+    assert spark.read.parquet(f"{lake.path('silver', 't')}/v=00000002").count() == 1500
