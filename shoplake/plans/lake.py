@@ -121,6 +121,12 @@ class Lake:
                 return v
         return None
 
+    def _registered(self, name: str) -> bool:
+        try:
+            return self.spark.catalog.tableExists(name)
+        except Exception:
+            return False
+
     def _catalog_name(self, layer: str, table: str, version: int) -> str:
         return f"{self._prefix}_{layer}_{table}_v{version:08d}"
 
@@ -130,7 +136,7 @@ class Lake:
         if v is None:
             return None
         name = self._catalog_name(layer, table, v)
-        if self.buckets and self.spark.catalog.tableExists(name):
+        if self.buckets and self._registered(name):
             return self.spark.table(name)
         return self.spark.read.parquet(f"{self.path(layer, table)}/v={v:08d}")
 
@@ -141,16 +147,23 @@ class Lake:
         target = f"{self.path(layer, table)}/v={nxt:08d}"
         if self.buckets and bucket_by:
             name = self._catalog_name(layer, table, nxt)
-            (
-                df.write.mode("errorifexists")
-                .bucketBy(self.buckets, *bucket_by)
-                .sortBy(*bucket_by)
-                .option("path", target)
-                .saveAsTable(name)
-            )
-            if versions:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(layer, table, versions[-1])}")
-            return self.spark.table(name)
+            try:
+                (
+                    df.write.mode("errorifexists")
+                    .bucketBy(self.buckets, *bucket_by)
+                    .sortBy(*bucket_by)
+                    .option("path", target)
+                    .saveAsTable(name)
+                )
+            except Exception:
+                # No usable catalog in this session: keep the data, as a plain snapshot under the
+                # next number (an unfinished folder here has no completion marker and is never read).
+                nxt += 1
+                target = f"{self.path(layer, table)}/v={nxt:08d}"
+            else:
+                if versions:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(layer, table, versions[-1])}")
+                return self.spark.table(name)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 

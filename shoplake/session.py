@@ -61,6 +61,9 @@ def cluster_settings(input_bytes: int, executor_cores: int, partition_bytes: int
         "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        # Keyed streaming state (one row per product or review) lives in RocksDB, off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

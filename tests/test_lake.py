@@ -77,3 +77,17 @@ def test_bucketed_upsert_shuffles_only_incoming_rows(spark):
     got = lake.read("silver", "t")
     assert got.count() == 1500 and got.where("v = 'b'").count() == 1000
     assert spark.read.parquet(f"{lake.path('silver', 't')}/v=00000002").count() == 1500
+
+
+def test_bucketed_commit_falls_back_without_a_catalog(spark, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    lake = Lake.scratch(spark, "test-fallback", buckets=4)
+
+    def refuse(self, name, *args, **kwargs):
+        raise RuntimeError("no catalog")
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
+    rows = spark.createDataFrame([(1, "a", "20260101000000")], SCHEMA)
+    lake.upsert("silver", "t", rows, ["k"], CLOCK, keys_nullable=False)
+    assert [tuple(r)[:2] for r in lake.read("silver", "t").collect()] == [(1, "a")]
