@@ -62,3 +62,22 @@ def test_repeated_keys_are_refused(spark):
     with pytest.raises(DuplicateKeyError):
         assert_unique_keys(dup, ["k", "ts"])
     assert_unique_keys(dup.limit(1), ["k", "ts"])
+
+
+def test_positions_on_empty_input(spark):
+    df = spark.createDataFrame([], "g int, i int")
+    out = with_position(df, [F.col("g").asc()])
+    assert out.count() == 0 and "position" in out.columns
+
+
+def test_next_batch_from_the_clock(spark):
+    from shoplake.operators.ledger import LEDGER_SCHEMA, complete_batches, next_batch, open_batches
+
+    clock = dt.datetime(2026, 3, 10, 2, 0, tzinfo=dt.timezone.utc)
+    assert tuple(next_batch(spark, None, clock).first()) == ("20260310020000", True)
+    empty = spark.createDataFrame([], LEDGER_SCHEMA)
+    assert tuple(next_batch(spark, empty, clock).first()) == ("20260310020000", True)
+    opened = open_batches(spark, empty, ["20260301000000", "20260302000000"], T1)
+    assert tuple(next_batch(spark, opened, clock).first()) == ("20260302000000", False)
+    done = complete_batches(opened, ["20260301000000", "20260302000000"], T2)
+    assert tuple(next_batch(spark, done, clock).first()) == ("20260310020000", True)
