@@ -91,3 +91,19 @@ def test_report_flags_a_difference(spark, sf0001):
     tampered["dim_carts"] = exp["dim_carts"].limit(0)
     got = report(table_report(spark, tampered, exp))
     assert got["dim_carts"][1] == exp["dim_carts"].count()
+
+
+def test_scheduled_run_without_open_batch_runs_an_empty_new_batch(spark, sf0001):
+    clock = dt.datetime(2026, 3, 10, 2, 0, tzinfo=dt.timezone.utc)
+    lake = Lake.scratch(spark, "test-empty-run")
+    done = ledger.source_ledger(spark, sf0001).where(F.col("status") == DONE)
+    lake.ledger_init(done)
+    p = Pipeline(spark, sf0001, lake)
+    p.run_batch(p.batches_in_landing_order()[0])
+    before = lake.read("silver", "products").count()
+    chosen = p.run_next(clock)
+    assert chosen == "20260310020000"
+    rows = [r for r in lake.ledger().collect() if r.batch_id == chosen]
+    assert [(r.status, r.created_timestamp) for r in rows] == [(DONE, dt.datetime(2026, 3, 10, 2, 0))]
+    assert lake.read("silver", "products").count() == before
+    assert lake.bronze("products", p.feeds.raw("products").schema).where(F.col("batch_id") == chosen).count() == 0
