@@ -27,6 +27,7 @@ from shoplake.operators.history import (
     versions,
 )
 from shoplake.plans.lake import Lake
+from shoplake.session import bucket_count, input_bytes
 from shoplake.sources.feeds import Feeds
 
 
@@ -59,7 +60,7 @@ class VersionHistory:
         partition = f"{self.closed_path}/valid_to_batch={batch_id}"
         if not self.lake.exists(f"{partition}/_SUCCESS"):
             closed.drop("valid_to_batch").write.mode("overwrite").parquet(partition)
-        self.lake.commit("history", f"{self.name}_current", opened)
+        self.lake.commit("history", f"{self.name}_current", opened, bucket_by=[self.key])
         marker = self.lake.spark.createDataFrame([(b,) for b in done + [batch_id]], "batch_id string")
         self.lake.commit("history", f"{self.name}_applied", marker)
 
@@ -81,7 +82,7 @@ class VersionHistory:
         current = all_versions.where(F.col("valid_to_batch").isNull()).select(
             self.key, "version", "valid_from_batch", *self.tracked
         )
-        self.lake.commit("history", f"{self.name}_current", current)
+        self.lake.commit("history", f"{self.name}_current", current, bucket_by=[self.key])
         self.lake.commit("history", f"{self.name}_applied", rows.select("batch_id").distinct())
 
     def table(self, closed_schema: str) -> DataFrame:
@@ -110,13 +111,19 @@ CUSTOMER_CLOSED_SCHEMA = (
 
 
 def build_history(
-    spark: SparkSession, rows: DataFrame, name: str, key: str, tracked: list[str], closed_schema: str
+    spark: SparkSession,
+    rows: DataFrame,
+    name: str,
+    key: str,
+    tracked: list[str],
+    closed_schema: str,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Bulk-load every batch but the newest into a fresh history, merge the newest, and return it.
 
     This is how the history is run: one plan for the backlog, then one merge per new batch.
     """
-    lake = Lake.scratch(spark, f"{name}-history")
+    lake = Lake.scratch(spark, f"{name}-history", buckets)
     rows = rows.select(key, "batch_id", *tracked).checkpoint(eager=True)
     history = VersionHistory(lake, name, key, tracked)
     batches = sorted(r.batch_id for r in rows.select("batch_id").distinct().collect())
@@ -131,10 +138,12 @@ def build_history(
 def product_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product versions over batches, merged batch by batch into a history table."""
     rows = product_rows_per_batch(Feeds(spark, source_dir).products)
-    return build_history(spark, rows, "products", "product_id", PRODUCT_TRACKED, PRODUCT_CLOSED_SCHEMA)
+    buckets = bucket_count(input_bytes(spark, source_dir))
+    return build_history(spark, rows, "products", "product_id", PRODUCT_TRACKED, PRODUCT_CLOSED_SCHEMA, buckets)
 
 
 def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer address versions over batches, merged batch by batch into a history table."""
     rows = customer_rows_per_batch(Feeds(spark, source_dir).users)
-    return build_history(spark, rows, "customers", "customer_id", ADDRESS_TRACKED, CUSTOMER_CLOSED_SCHEMA)
+    buckets = bucket_count(input_bytes(spark, source_dir))
+    return build_history(spark, rows, "customers", "customer_id", ADDRESS_TRACKED, CUSTOMER_CLOSED_SCHEMA, buckets)
