@@ -143,3 +143,13 @@ def test_bucket_count_follows_input_volume():
     assert bucket_count(3 << 20) == 2
     assert bucket_count(10 << 30) == 40
     assert bucket_count(100 << 40) == 4096
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from shoplake.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"category_revenue", "full_history_backfill", "streaming_product_upsert", "frequent_itemsets"} <= set(jobs)
+    out = str(tmp_path / "revenue")
+    assert main(["category_revenue", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
