@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import fingerprints, mixing, pieces, quality
+from shoplake.llm import fingerprints, language, mixing, pieces, quality, warc
+from shoplake.session import scratch_dir
 
 #: Weights of the sources in code-point order, in turn.
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -49,3 +50,22 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     trusted = quality.trusted_ids(spark.read.parquet(f"{source_dir}/labels.parquet"))
     return quality.judge(docs, quality.fit(docs, trusted))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of all documents, learned from the labels of four fifths of them."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    found = language.identify(docs, language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back, and report each page's record."""
+    path = scratch_dir(spark, "warc")
+    warc.write(spark.read.parquet(f"{source_dir}/pages.parquet"), path)
+    found = warc.pages(warc.read(spark, path)).select("page_id", F.octet_length("payload").cast("long").alias("bytes"), "digest", "record_type", "refers_to")
+    stored = found.where("record_type = 'response'").groupBy("digest").agg(F.max("bytes").alias("stored_bytes"))
+    revisits = found.where("record_type = 'revisit'").join(stored, "digest").withColumn("bytes", F.col("stored_bytes")).drop("stored_bytes")
+    every = found.where("record_type = 'response'").unionByName(revisits)
+    return every.select("page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
