@@ -1,10 +1,7 @@
 """Identity resolution: customer ids linked by a shared email or phone, transitively.
 
-Connected components by minimum-label propagation over the bipartite graph
-of ids and contact keys. Each round is two partial aggregations (min label
-per key, then per id), so a key shared by a huge number of ids is reduced
-map-side; the labels are checkpointed every round to keep lineage short.
-Rounds needed grow with the diameter of a cluster, not with its size.
+Connected components of the ids, each linked to the least id that shares one
+of its contact keys.
 """
 
 from __future__ import annotations
@@ -12,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.components import connected_components
+
 
 def contact_keys(users: DataFrame) -> DataFrame:
     """(id, key) pairs: trimmed lower-case email and digits-only phone; empty keys dropped."""
@@ -24,22 +23,14 @@ def contact_keys(users: DataFrame) -> DataFrame:
     return keys.where(F.col("_raw").isNotNull() & (F.col("_raw") != "")).select("id", "key").distinct()
 
 
-def clusters(users: DataFrame, max_rounds: int = 100) -> DataFrame:
+def clusters(users: DataFrame) -> DataFrame:
     """One row per id: the least id of its cluster and the cluster's size."""
+    keys = contact_keys(users)
+    # Each id is linked to the least id of each of its keys, so a popular key makes a star and not all pairs.
+    links = keys.join(keys.groupBy("key").agg(F.min("id").alias("least")), "key").select(F.col("id").alias("a"), F.col("least").alias("b"))
     ids = users.where(F.col("id").isNotNull()).select("id").distinct()
-    edges = contact_keys(users).checkpoint(eager=True)
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("_p"))
-        nxt = labels.join(proposed, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_p"), F.col("label"))).alias("label"), F.col("label").alias("_old")
-        ).checkpoint(eager=True)
-        changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.drop("_old")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"
+    found = connected_components(links.union(ids.select("id", "id"))).checkpoint()
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return found.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
