@@ -66,8 +66,8 @@ def as_text(column: str) -> Column:
     return F.array_join(F.transform(column, lambda x: F.lpad(F.hex(x), 64 // LOW_BITS, "0")), "")
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity of two fingerprints, 0 to 1."""
+def likeness(a: Column, b: Column, bins: int = BINS) -> Column:
+    """Estimated Jaccard similarity, 0 to 1, of two arrays of packed four-bit minima."""
     fold = int("1" * (64 // LOW_BITS), 16)
 
     def differing(x: Column) -> Column:
@@ -76,7 +76,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     unlike = F.aggregate(F.zip_with(a, b, lambda x, y: differing(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     chance = 1 / (1 << LOW_BITS)
-    return F.greatest(F.lit(0.0), ((1 - unlike / BINS) - chance) / (1 - chance))
+    return F.greatest(F.lit(0.0), ((1 - unlike / bins) - chance) / (1 - chance))
 
 
 def with_next(df: DataFrame, columns: list[str], key: str = "doc_id", ranges: int | None = None) -> DataFrame:

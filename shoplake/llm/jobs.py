@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import fingerprints, language, mixing, pieces, quality, warc
+from shoplake.llm import fingerprints, language, mixing, near_copies, pieces, quality, warc
 from shoplake.session import scratch_dir
 
 #: Weights of the sources in code-point order, in turn.
@@ -69,3 +69,8 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     revisits = found.where("record_type = 'revisit'").join(stored, "digest").withColumn("bytes", F.col("stored_bytes")).drop("stored_bytes")
     every = found.where("record_type = 'response'").unionByName(revisits)
     return every.select("page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-copies that each document belongs to, and the one kept of each."""
+    return near_copies.groups(spark.read.parquet(f"{source_dir}/documents.parquet"))
