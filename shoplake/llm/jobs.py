@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import fingerprints, language, mixing, near_copies, pieces, quality, warc
+from shoplake.llm import fingerprints, language, mixing, near_copies, pieces, quality, repeats, warc
 from shoplake.session import scratch_dir
 
 #: Weights of the sources in code-point order, in turn.
@@ -74,3 +74,9 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-copies that each document belongs to, and the one kept of each."""
     return near_copies.groups(spark.read.parquet(f"{source_dir}/documents.parquet"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of all documents without the passages that earlier ones hold."""
+    left = repeats.remove(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -155,11 +155,14 @@ def groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFram
     near = links(buckets.where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct(), "near")
     parts = connected_components(near)
     placed = buckets.join(parts.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select("band", "least", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
+    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.mode("part", True).alias("main")).where("low < high").select("band", "main")
     apart = placed.join(split, "band").checkpoint()
-    left, right = (apart.select("band", F.col("doc_id").alias(s), F.col("part").alias(f"{s}_part"), F.col("least").alias(f"{s}_least")) for s in "ab")
+    # One of the two lies outside the band's main component, so the main one isn't compared with itself.
     # Pairs with the least of their band have met already.
-    pairs = left.join(right, "band").where("a > b and a_part <> b_part and b <> b_least").select("a", "b").distinct()
+    left = apart.where("part <> main").select("band", "main", F.col("doc_id").alias("one"), F.col("part").alias("one_part"))
+    right = apart.where("doc_id <> least").select("band", F.col("doc_id").alias("other"), F.col("part").alias("other_part"))
+    meet = left.join(right, "band").where("one_part <> other_part and (other_part = main or one > other)")
+    pairs = meet.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
     found = connected_components(near.union(links(pairs, "rest")))
 
     joined = same.distinct().join(found, F.col("first_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "first_id").alias("part"))

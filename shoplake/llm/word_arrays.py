@@ -121,3 +121,30 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
         out *= _M1
         out += hashes[i : i + n]
     return mix(out)
+
+
+class Spans:
+    """Hashes of any run of words, in one step each, from sums of the words' hashes times a power by place."""
+
+    _TIMES = 0x2545F4914F6CDD1D
+
+    def __init__(self, hashes: np.ndarray):
+        n = len(hashes) + 1
+        power = np.full(n, self._TIMES, np.uint64)
+        power[0] = 1
+        back = np.full(n + 1, pow(self._TIMES, -1, 1 << 64), np.uint64)
+        back[0] = 1
+        self.back = np.cumprod(back)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(power)[:-1])])
+
+    def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.back[start]
+
+    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hash of the words from ``start`` to before ``end``."""
+        return mix(self.raw(start, end) + (end - start).astype(np.uint64))
+
+    def without(self, start: np.ndarray, end: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+        """As ``hash``, with one word of the run left out."""
+        rest = (self.sums[end] - self.sums[left_out + 1]) * self.back[start + 1]
+        return mix(self.raw(start, left_out) + rest + (end - start - 1).astype(np.uint64))
