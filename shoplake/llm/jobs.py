@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import fingerprints, language, mixing, near_copies, pieces, quality, repeats, warc
+from shoplake.llm import fingerprints, language, lines, mixing, near_copies, pieces, quality, repeats, warc
 from shoplake.session import scratch_dir
 
 #: Weights of the sources in code-point order, in turn.
@@ -80,3 +80,9 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of all documents without the passages that earlier ones hold."""
     left = repeats.remove(spark.read.parquet(f"{source_dir}/documents.parquet"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the lines that an earlier line repeats: doc_id, n_lines, n_removed, text."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
+    return lines.remove(docs).select("doc_id", "n_lines", "n_removed", "text")

@@ -88,6 +88,8 @@ def remove(docs: DataFrame, shared: int = SHARED, text: str = "text", key: str =
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Left to here, so that both joins read the same shuffle of the texts.
+            batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             hits = batch.column(2)
             for lo, words in word_arrays.blocks(batch.column(1)):
@@ -110,7 +112,7 @@ def remove(docs: DataFrame, shared: int = SHARED, text: str = "text", key: str =
 
     rows = docs.select(docs[key].cast("long").alias("doc_id"), docs[text].alias("text"))
     found = _by_document(_places(rows.where("doc_id is not null").mapInArrow(seeds, _PLACES)), "hits")
-    seeded = rows.join(found, F.col("doc_id") == F.col("of"), "left").where("hits is not null").select("doc_id", "text", "hits")
+    seeded = rows.join(found, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "hits")
     repeated = _by_document(_places(seeded.mapInArrow(windows, _PLACES)).where("doc_id > first_id"), "begins")
     marked = rows.join(repeated, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "begins")
     return marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

@@ -40,13 +40,15 @@ class Words:
 
     ``data`` holds the documents' bytes end to end; ``start`` and ``end`` are
     each word's offsets in it; ``first[d]`` is the index of document d's first
-    word, with the total as last entry.
+    word and ``bounds[d]`` the offset of its text, both with the total as last
+    entry.
     """
 
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes, read eight bytes at a time."""
@@ -108,7 +110,7 @@ def split(data: np.ndarray, bounds: np.ndarray) -> Words:
     begins[edges] = filled[edges]
     ends[edges - 1] = filled[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(data, start, end, np.searchsorted(start, bounds))
+    return Words(data, start, end, np.searchsorted(start, bounds), bounds)
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
