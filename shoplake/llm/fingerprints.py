@@ -120,8 +120,8 @@ def compare_edited(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
     edited = linked.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", F.col("next.fingerprint").alias("next_fingerprint"))
     both = fingerprint(edited, "edited", "edited_fingerprint")
-    return both.select(
+    return word_columns.settled(both.select(
         "doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
+    ))

@@ -49,7 +49,7 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statistics and verdict of the quality rules for all documents."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     trusted = quality.trusted_ids(spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return quality.judge(docs, quality.fit(docs, trusted))
+    return quality.judge(docs, quality.fit(docs, trusted)).drop("document")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

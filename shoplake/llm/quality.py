@@ -61,20 +61,21 @@ def fit(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc
 
 
 def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Statistics and verdict per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, score, kept.
+    """Statistics and verdict per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, score, kept, document.
 
+    ``document`` is the row as it came, for callers that go on with the kept ones.
     ``n_repeat_words`` counts words that lie in a window of three words found
     more than once in the text. A null, empty or blank text has no words, fails
     the base rules and is not kept. Repeated rows are judged alike.
     """
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<float>")
-    rows = docs.select(docs[key].alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    rows = docs.select(docs[key].alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("document"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(word_columns.GAPS)) != "")
     counted = rows.select(
         "doc_id",
         F.char_length(F.translate("text", word_columns.GAPS, "")).cast("long").alias("word_chars"),
         (F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        lines.alias("lines"),
+        lines.alias("lines"), "document",
         word_columns.hashes(word_columns.words("text")).alias("hashed"),
     )
     # Each window's hash with the window's place in the lower bits: sorting brings equal windows together.
@@ -98,7 +99,10 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, te
     stats = repeats.select(
         "doc_id", n_words.alias("n_words"), "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        covered.alias("n_repeat_words"), (F.col("total") / n_grams).alias("score"),
+        covered.alias("n_repeat_words"), (F.col("total") / n_grams).alias("score"), "document",
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "score", (~failed & (F.col("score") >= threshold)).alias("kept"))
+    return word_columns.settled(stats.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), "score", (~failed & (F.col("score") >= threshold)).alias("kept"), "document",
+    ))

@@ -6,7 +6,7 @@ into must be a column of its own, made by an earlier ``select``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GAPS = " \t\n\v\f\r"
@@ -28,3 +28,12 @@ def runs(column: str, length: int) -> Column:
     h = F.col(column)
     heads = F.slice(h, F.lit(1), F.greatest(F.size(h) - (length - 1), F.lit(0)))
     return F.transform(heads, lambda x, i: F.xxhash64(x, *[F.get(h, i + j) for j in range(1, length)]))
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, behind a generator that filters are not moved through.
+
+    Moved below, a filter would repeat the long expressions that its columns
+    stand for, inside each other's lambdas.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
