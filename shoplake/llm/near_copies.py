@@ -31,6 +31,9 @@ PERCENT = 75
 #: Estimates scatter by 0.04; a true link falls below this once in a million.
 LEAST_ESTIMATE = 0.55
 
+#: Bands of up to so many different sets are joined pair by pair, larger ones compared in blocks of this size.
+SMALL_BAND, BLOCK_ROWS = 48, 1024
+
 _draw = np.random.default_rng(11)
 _FLIP = _draw.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
 _TIMES = _draw.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -114,6 +117,63 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(linked)), batch.column(1).filter(pa.array(linked))], ["a", "b"])
 
 
+def _shared_counts(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many shingles each set of one side shares with each of the other, by a product of 0/1 matrices.
+
+    A side is (bounds, values) of its sets. Columns are taken a few thousand at
+    a time, so long texts don't make the matrices larger.
+    """
+    rows = [np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) for bounds, _ in (one, other)]
+    both = np.intersect1d(one[1], other[1])
+    out = np.zeros((len(one[0]) - 1, len(other[0]) - 1), np.float32)
+    places = [np.searchsorted(both, values) if len(both) else np.zeros(len(values), int) for _, values in (one, other)]
+    known = [both[np.minimum(p, len(both) - 1)] == v if len(both) else np.zeros(len(v), bool) for p, (_, v) in zip(places, (one, other))]
+    for lo in range(0, len(both), 4096):
+        held = []
+        for r, p, k, n in zip(rows, places, known, out.shape):
+            some = k & (p >= lo) & (p < lo + 4096)
+            matrix = np.zeros((n, min(4096, len(both) - lo)), np.float32)
+            matrix[r[some], p[some] - lo] = 1
+            held.append(matrix)
+        out += held[0] @ held[1].T
+    return out
+
+
+def _whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(bounds, values) of the shingle sets of all texts."""
+    parts = [(bounds, values) for _, bounds, values in shingle_sets(texts)]
+    sizes = np.concatenate([np.zeros(1, np.int64), *[np.diff(bounds) for bounds, _ in parts]])
+    return np.cumsum(sizes), np.concatenate([np.zeros(0, np.uint64), *[values for _, values in parts]])
+
+
+def _compared(table: pa.Table) -> pa.Table:
+    """The links (a, b) between the outsiders and the members of a pair of blocks."""
+    side = table.column("outside").to_numpy()
+    ids, part = table.column("doc_id").to_numpy(), table.column("part").to_numpy()
+    text = table.column("text").combine_chunks()
+    one, other = np.flatnonzero(side), np.flatnonzero(~side)
+    sets = [_whole(text.take(pa.array(x))) for x in (one, other)]
+    both = _shared_counts(*sets)
+    every = np.diff(sets[0][0])[:, None] + np.diff(sets[1][0])[None, :] - both
+    i, j = np.nonzero((100 * both >= PERCENT * every) & (part[one][:, None] != part[other][None, :]))
+    a, b = ids[one[i]], ids[other[j]]
+    return pa.table({"a": pa.array(np.maximum(a, b), pa.int64()), "b": pa.array(np.minimum(a, b), pa.int64())})
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Links (a, b) within large bands, found by comparing full sets block by block inside the tasks.
+
+    Every block of a band's outsiders meets every block of its members once, so
+    memory is bounded and only links leave a task.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    own, every = F.pmod(F.hash("doc_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    held = ["band", "doc_id", "part", "text"]
+    outside = members.where("part <> main").select(*held, own.alias("i"), every.alias("j"), F.lit(True).alias("outside"))
+    inside = members.where("doc_id <> least").select(*held, every.alias("i"), own.alias("j"), F.lit(False).alias("outside"))
+    return outside.unionByName(inside).groupBy("band", "i", "j").applyInArrow(_compared, "a long, b long")
+
+
 def groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """doc_id, n_shingles, component_id, kept for every document; ``kept`` marks the least id of a component.
 
@@ -155,15 +215,18 @@ def groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFram
     near = links(buckets.where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct(), "near")
     parts = connected_components(near)
     placed = buckets.join(parts.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select("band", "least", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.mode("part", True).alias("main")).where("low < high").select("band", "main")
+    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.mode("part", True).alias("main"), F.count(F.lit(1)).alias("n")).where("low < high").select("band", "main", "n")
     apart = placed.join(split, "band").checkpoint()
     # One of the two lies outside the band's main component, so the main one isn't compared with itself.
     # Pairs with the least of their band have met already.
-    left = apart.where("part <> main").select("band", "main", F.col("doc_id").alias("one"), F.col("part").alias("one_part"))
-    right = apart.where("doc_id <> least").select("band", F.col("doc_id").alias("other"), F.col("part").alias("other_part"))
+    few = apart.where(F.col("n") <= SMALL_BAND)
+    left = few.where("part <> main").select("band", "main", F.col("doc_id").alias("one"), F.col("part").alias("one_part"))
+    right = few.where("doc_id <> least").select("band", F.col("doc_id").alias("other"), F.col("part").alias("other_part"))
     meet = left.join(right, "band").where("one_part <> other_part and (other_part = main or one > other)")
-    pairs = meet.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
-    found = connected_components(near.union(links(pairs, "rest")))
+    pairs = meet.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b"))
+    many = apart.where(F.col("n") > SMALL_BAND).join(spark.read.parquet(f"{at}/texts"), "doc_id")
+    _in_blocks(many).write.parquet(f"{at}/large")
+    found = connected_components(near.union(links(pairs.distinct(), "rest")).union(spark.read.parquet(f"{at}/large")))
 
     joined = same.distinct().join(found, F.col("first_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "first_id").alias("part"))
     by_id = joined.groupBy("doc_id").agg(F.min("part").alias("component_id"))

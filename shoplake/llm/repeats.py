@@ -53,7 +53,8 @@ def _rows(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     places = pa.StructArray.from_arrays([pa.array(ids[~first]), pa.array(at[~first])], fields=list(_OTHERS.value_type))
     none = pa.array(np.diff(offsets) == 0)
     others = pa.ListArray.from_arrays(pa.array(offsets), places, type=_OTHERS, mask=none) if len(none) else pa.array([], _OTHERS)
-    return pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(ids[first]), pa.array(at[first]), others], ["key", "doc_id", "at", "others"])
+    rows = pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(ids[first]), pa.array(at[first]), others], ["key", "doc_id", "at", "others"])
+    return rows.take(pa.array(np.argsort(order[first])))  # in order of the text, which the shuffle compresses better
 
 
 def _places(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from shoplake.llm import near_copies
 
 from tests.llm.conftest import invented
@@ -28,7 +30,10 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     return {d: (len(sets[d]), part[d]) for d in texts}
 
 
-def test_against_all_pairs(spark, odd_texts):
+@pytest.mark.parametrize("small, block", [(32, 2048), (1, 3)])
+def test_against_all_pairs(spark, odd_texts, monkeypatch, small, block):
+    monkeypatch.setattr(near_copies, "SMALL_BAND", small)
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", block)
     rng = random.Random(8)
     texts = list(odd_texts)
     for _ in range(6):  # chains of growing distance from a first text
