@@ -9,7 +9,7 @@ comparison of mixed formats would let a stale batch win the batch guard.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BATCH_ID_PATTERN = r"^[0-9]{14}$"
+BATCH_ID_PATTERN = r"\A[0-9]{14}\z"
 
 
 def is_valid_batch_id(col: Column | str = "batch_id") -> Column:

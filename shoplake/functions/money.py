@@ -46,9 +46,13 @@ def exact_sum(x) -> Column:
 
 
 def safe_ratio(num, den) -> Column:
-    """num / den in decimal, null when den is 0 or null."""
+    """num / den in decimal with 13 places, null when den is 0 or null.
+
+    The operand types are chosen so that the quotient keeps its places: a wider
+    numerator would leave six, and rounding those again can shift a cent.
+    """
     n, d = _c(num), _c(den)
-    return F.when(d != 0, n.cast("decimal(38,12)") / d.cast("decimal(38,12)"))
+    return F.when(d != 0, n.cast("decimal(25,6)") / d.cast("decimal(22,6)"))
 
 
 def net_unit_price(price, pct) -> Column:

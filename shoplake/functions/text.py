@@ -9,8 +9,10 @@ def _c(col):
 
 
 def title_case(x) -> Column:
-    """Upper-case each space-separated word's first letter, lower-case the rest, keep spacing."""
-    return F.initcap(_c(x))
+    """Upper-case each white-space-separated word's first letter, lower-case the rest, keep spacing."""
+    c = _c(x)
+    parts = F.regexp_extract_all(c, F.lit(r"(\s+|\S+)"), F.lit(1))
+    return F.when(c.rlike(r"[\t-\r]"), F.array_join(F.transform(parts, F.initcap), "")).otherwise(F.initcap(c))
 
 
 def blank_to_default(x, default: str = "other") -> Column:

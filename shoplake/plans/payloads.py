@@ -50,7 +50,7 @@ def conformed(records: DataFrame, types: dict[str, str]) -> DataFrame:
     """Records coerced to their batch's type, kept as JSON text of the coerced value."""
     expr = F.lit(None).cast("string")
     for batch_id, ddl in types.items():
-        expr = F.when(F.col("batch_id") == batch_id, F.to_json(payloads.conform(F.col("record"), ddl))).otherwise(expr)
+        expr = F.when(F.col("batch_id") == batch_id, F.to_json(payloads.conform(F.col("record"), ddl), {"ignoreNullFields": "false"})).otherwise(expr)
     return records.withColumn("conformed", expr)
 
 

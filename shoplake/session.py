@@ -81,6 +81,6 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def bucket_count(total_bytes: int, bytes_per_bucket: int = 256 << 20, most: int = 4096) -> int:
-    """Buckets for keyed tables fed by ``total_bytes`` of input: about 256 MB each, 2 to ``most``."""
-    return max(2, min(most, -(-total_bytes // bytes_per_bucket)))
+def bucket_count(total_bytes: int, bytes_per_bucket: int = 256 << 20) -> int:
+    """Buckets for keyed tables fed by ``total_bytes`` of input: about 256 MB each, at least 2."""
+    return max(2, -(-total_bytes // bytes_per_bucket))

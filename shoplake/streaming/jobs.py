@@ -121,7 +121,7 @@ def streaming_batch_line_totals(spark: SparkSession, source_dir: str) -> DataFra
             *row_fingerprint(*cols),
             "id",
             "userId",
-            F.coalesce(F.size("products"), F.lit(0)).alias("lines"),
+            F.coalesce(F.array_size("products"), F.lit(0)).alias("lines"),
             F.when(has_net, net).alias("net"),
             "batch_id",
         )
@@ -248,7 +248,7 @@ def streaming_payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
             "response_id",
             "dataset",
             "batch_id",
-            F.coalesce(F.size(payloads.record_array(F.col("_v"), F.col("dataset"))), F.lit(0)).cast("bigint").alias("records"),
+            F.coalesce(F.array_size(payloads.record_array(F.col("_v"), F.col("dataset"))), F.lit(0)).cast("bigint").alias("records"),
         )
         write_epoch(counts, lake, "responses", epoch)
 
