@@ -126,9 +126,9 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     found = chain(spark, path).checkpoint()
     torn = found.where(~F.col("reached")).select("file").distinct().checkpoint()
     pieces = _pieces(spark, path)
+    if not torn.limit(1).count():  # nothing to join, so the payloads stay where they were read
+        return pieces.where("size > 0").select("file", "value")
     whole = pieces.where("size > 0").join(torn, "file", "left_anti").select("file", "value")
-    if not torn.limit(1).count():
-        return whole
     mixed = _placed(pieces.join(torn, "file", "left_semi")).join(found, ["file", "at"])
     owner = F.last(F.when(F.col("reached"), F.col("at")), True).over(Window.partitionBy("file").orderBy("at"))
     joined = mixed.withColumn("owner", owner).where("owner is not null").groupBy("file", "owner").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
