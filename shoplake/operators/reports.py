@@ -40,20 +40,16 @@ def brand_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def top_products_per_category(sales: DataFrame, top: int = 5) -> DataFrame:
-    """The ``top`` products by net revenue in each category (ties by product id)."""
+def top_products_per_category(sales: DataFrame, products: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` products by net revenue in each category (ties by product id), named as in the dimension."""
     per_product = (
         sales.where(F.col("category_slug").isNotNull())
         .groupBy("category_slug", "product_id")
-        .agg(
-            F.max("product_name").alias("product_name"),
-            exact_sum("line_net_amount").alias("_net"),
-            F.sum("quantity").cast("bigint").alias("units"),
-        )
+        .agg(exact_sum("line_net_amount").alias("_net"), F.sum("quantity").cast("bigint").alias("units"))
     )
     w = Window.partitionBy("category_slug").orderBy(F.col("_net").desc_nulls_last(), F.col("product_id").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    return ranked.select(
+    return ranked.join(products.select("product_id", "product_name"), "product_id", "left").select(
         "category_slug",
         F.col("rank").cast("int").alias("rank"),
         "product_id",
@@ -85,17 +81,17 @@ def category_brand_rollup(sales: DataFrame) -> DataFrame:
 def country_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, carts and net revenue by customer country and state (matched customers only).
 
-    A cart has one owner in the sales fact, so carts per state are the sum of
-    distinct carts per customer; sales are reduced per customer before the join.
+    Sales are reduced to one row per customer and cart before the join. The
+    lines of a cart without a current owner can name several customers; such a
+    cart counts once in a state.
     """
-    per_customer = sales.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count_distinct("cart_id").alias("_carts"),
-        exact_sum("line_net_amount").alias("_net"),
+    per_cart = sales.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "cart_id").agg(
+        exact_sum("line_net_amount").alias("_net")
     )
-    joined = per_customer.join(customers.select("customer_id", "country", "state"), "customer_id", "inner")
+    joined = per_cart.join(customers.select("customer_id", "country", "state"), "customer_id", "inner")
     agg = joined.groupBy("country", "state").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.sum("_carts").cast("bigint").alias("carts"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("cart_id").alias("carts"),
         F.sum("_net").alias("_net"),
     )
     return agg.select("country", "state", "customers", "carts", round2("_net").alias("net_revenue"))

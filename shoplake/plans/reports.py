@@ -16,7 +16,8 @@ def brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five best-selling products by net revenue in each category."""
-    return reports.top_products_per_category(Star(spark, source_dir).fact_sales)
+    s = Star(spark, source_dir)
+    return reports.top_products_per_category(s.fact_sales, s.dim_products)
 
 
 def category_brand_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,11 +33,11 @@ FROM b, t
 """
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
-SELECT category_slug, CAST(rank AS INTEGER) AS rank, product_id, product_name, {rd('net')} AS net_revenue, units FROM (
+SELECT s.category_slug, CAST(rank AS INTEGER) AS rank, s.product_id, p.product_name, {rd('net')} AS net_revenue, units FROM (
   SELECT *, row_number() OVER (PARTITION BY category_slug ORDER BY net DESC NULLS LAST, product_id) AS rank FROM (
-    SELECT category_slug, product_id, max(product_name) AS product_name, {dsum('line_net_amount')} AS net,
-      CAST(sum(quantity) AS BIGINT) AS units
-    FROM ({FACT_SALES_SQL}) WHERE category_slug IS NOT NULL GROUP BY category_slug, product_id))
+    SELECT category_slug, product_id, {dsum('line_net_amount')} AS net, CAST(sum(quantity) AS BIGINT) AS units
+    FROM ({FACT_SALES_SQL}) WHERE category_slug IS NOT NULL GROUP BY category_slug, product_id)) s
+LEFT JOIN ({DIM_PRODUCTS_SQL}) p ON s.product_id = p.product_id
 WHERE rank <= 5
 """
 

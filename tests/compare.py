@@ -37,8 +37,8 @@ def _close(a, b, tol):
     return a == b
 
 
-def assert_same_rows(spark_rows, duck_rows, tol: float = 0.0100001, max_report: int = 5):
-    """Equal as multisets; floats may differ by ``tol`` (one cent on rounded money)."""
+def assert_same_rows(spark_rows, duck_rows, tol: float = 1e-6, max_report: int = 5):
+    """Equal as multisets; floats may differ by ``tol``, far less than a cent."""
     left = sorted((tuple(_norm(x) for x in r) for r in spark_rows), key=_sort_key)
     right = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=_sort_key)
     assert len(left) == len(right), f"row counts differ: spark {len(left)} vs DuckDB {len(right)}"
@@ -49,7 +49,7 @@ def assert_same_rows(spark_rows, duck_rows, tol: float = 0.0100001, max_report:
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:max_report]}"
 
 
-def compare_job(spark_df, duck_con, sql: str, tol: float = 0.0100001):
+def compare_job(spark_df, duck_con, sql: str, tol: float = 1e-6):
     rows = spark_df.collect()
     ref = duck_con.execute(sql).fetchall()
     ref_cols = [d[0] for d in duck_con.description]
