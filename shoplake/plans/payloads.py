@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.functions.batch import is_valid_batch_id
 from shoplake.plans.lake import Lake
+from shoplake.session import checkpoint_root
 from shoplake.sources import payloads
 from shoplake.sources.feeds import read_table
 
@@ -20,6 +22,10 @@ class NewFieldsError(RuntimeError):
     """A batch brings top-level fields the landed table has never had."""
 
 
+class BodyTooLargeError(RuntimeError):
+    """A response body is JSON, but larger than can be parsed; its records would be lost."""
+
+
 def responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "api_responses")
 
@@ -49,8 +55,9 @@ def batch_types(records: DataFrame) -> dict[str, str]:
 def conformed(records: DataFrame, types: dict[str, str]) -> DataFrame:
     """Records coerced to their batch's type, kept as JSON text of the coerced value."""
     expr = F.lit(None).cast("string")
-    for batch_id, ddl in types.items():
-        expr = F.when(F.col("batch_id") == batch_id, F.to_json(payloads.conform(F.col("record"), ddl), {"ignoreNullFields": "false"})).otherwise(expr)
+    for ddl in sorted(set(types.values())):
+        batches = [b for b, t in types.items() if t == ddl]
+        expr = F.when(F.col("batch_id").isin(batches), F.to_json(payloads.conform(F.col("record"), ddl), {"ignoreNullFields": "false"})).otherwise(expr)
     return records.withColumn("conformed", expr)
 
 
@@ -87,37 +94,51 @@ def land_payloads(
 ) -> list[str]:
     """Land the records of each batch of one dataset into ``bronze/<dataset>_records``.
 
-    Malformed batch ids are quarantined. Each batch is typed on its own
-    records and replaces its own partition. When a batch brings top-level
-    fields the table has never had, ``on_new_fields="fail"`` raises with the
-    field names; ``"evolve"`` lands it and records the new type.
+    Malformed batch ids are quarantined. Bodies are parsed once for all
+    batches; each batch is typed on its own records and replaces its own
+    partition. ``bronze/<dataset>_landings`` counts each batch's responses,
+    those skipped included, and ``bronze/<dataset>_fields`` keeps its top-level
+    fields. When a batch brings fields that the stored table has never had,
+    ``on_new_fields="fail"`` raises with their names and lands nothing;
+    ``"evolve"`` lands them. A body too large to parse fails the landing.
     """
+    checkpoint_root(spark)
     of_dataset = all_responses.where(F.col("dataset") == dataset)
     lake.quarantine(of_dataset.where(~is_valid_batch_id("batch_id")), f"{dataset}_responses")
-    recs = payloads.unwrap(payloads.valid_responses(of_dataset))
-    types = batch_types(recs)
-    fields_by_batch = top_level_fields(recs)
-    known: set[str] = set()
-    landed = []
-    for batch_id in sorted(types) if batch_ids is None else batch_ids:
-        ddl = types.get(batch_id)
-        fields = fields_by_batch.get(batch_id, set())
-        new = fields - known
+    valid = payloads.valid_responses(of_dataset)
+    if batch_ids is not None:
+        valid = valid.where(F.col("batch_id").isin(batch_ids))
+    parsed = payloads.parse(valid).checkpoint()
+    lost = parsed.where("_too_large and http_status = 200").select("response_id").limit(10).collect()
+    if lost:
+        raise BodyTooLargeError(f"responses {sorted(r.response_id for r in lost)} of {dataset} are too large to parse; request them in pages")
+    recs = payloads.records(parsed)
+    types, fields = batch_types(recs), top_level_fields(recs)
+    counts = payloads.audit(parsed)
+    landed = sorted(r.batch_id for r in counts.select("batch_id").collect()) if batch_ids is None else batch_ids
+    stored = lake.bronze(f"{dataset}_fields", StructType().add("field", "string"))
+    known = {r.field for r in stored.select("field").distinct().collect()}
+    for batch_id in landed:
+        new = fields.get(batch_id, set()) - known
         if known and new and on_new_fields == "fail":
             raise NewFieldsError(f"batch {batch_id} of {dataset} brings new fields {sorted(new)}; the table has {sorted(known)}")
-        known |= fields
-        rows = conformed(recs.where(F.col("batch_id") == batch_id), {batch_id: ddl} if ddl else {})
-        out = rows.select(
-            "response_id",
-            "position",
-            payloads.record_id(F.col("record")).alias("record_id"),
-            F.col("conformed").alias("record"),
-            F.lit(clock).cast("timestamp").alias("ingestion_timestamp"),
-            F.col("request_url").alias("source_api"),
-            F.lit(dataset).alias("dataset_name"),
-        )
-        lake.replace_batch(out, f"{dataset}_records", batch_id)
-        landed.append(batch_id)
+        known |= new
+    out = conformed(recs, types).select(
+        "batch_id",
+        "response_id",
+        "position",
+        payloads.record_id(F.col("record")).alias("record_id"),
+        F.col("conformed").alias("record"),
+        F.lit(clock).cast("timestamp").alias("ingestion_timestamp"),
+        F.col("request_url").alias("source_api"),
+        F.lit(dataset).alias("dataset_name"),
+    )
+    lake.land_batches(out.hint("rebalance", "batch_id"), f"{dataset}_records")
+    for batch_id in sorted(set(landed) - set(types)):
+        lake.replace_batch(out.where(F.lit(False)), f"{dataset}_records", batch_id)
+    seen = [(b, f) for b in landed for f in sorted(fields.get(b, ()))]
+    lake.land_batches(spark.createDataFrame(seen, "batch_id string, field string"), f"{dataset}_fields")
+    lake.land_batches(counts, f"{dataset}_landings")
     return landed
 
 

@@ -226,7 +226,7 @@ def streaming_payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch.where(~is_valid_batch_id("batch_id")), lake, "quarantine", epoch)
-        usable = payloads.usable(batch.where(is_valid_batch_id("batch_id")))
+        usable = payloads.parse(batch.where(is_valid_batch_id("batch_id") & (F.col("http_status") == 200)))
         records = usable.select(
             "response_id",
             "dataset",

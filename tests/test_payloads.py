@@ -1,7 +1,11 @@
 """Envelope shapes, typing and audit of landed responses, on hand-made responses."""
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shoplake.plans.lake import Lake
+from shoplake.plans.payloads import NewFieldsError, land_payloads
 from shoplake.sources import payloads
 
 SCHEMA = "response_id bigint, batch_id string, dataset string, request_url string, http_status int, fetched_at timestamp, body string"
@@ -62,6 +66,40 @@ def test_audit_statuses(spark):
     assert (a.responses, a.ok, a.rate_limited, a.failed, a.unparseable, a.records) == (5, 3, 1, 1, 2, 1)
 
 
+def landed(lake, table, schema):
+    return lake.bronze(table, StructType.fromDDL(schema))
+
+
+def test_landing_replays_counts_and_refuses_new_fields(spark):
+    lake = Lake.scratch(spark, "payload-test")
+    first, second = "20260101000000", "20260102000000"
+    rows = [
+        (1, first, "users", "u", 200, None, '[{"id":1,"a":1},{"id":2}]'),
+        (2, first, "users", "u", 429, None, None),
+        (3, first, "users", "u", 200, None, "{trunc"),
+        (4, "2026", "users", "u", 200, None, '[{"id":9}]'),
+    ]
+    sent = spark.createDataFrame(rows, SCHEMA)
+    for _ in range(2):
+        assert land_payloads(spark, lake, sent, "users") == [first]
+        got = landed(lake, "users_records", "record string").orderBy("record").collect()
+        assert [(r.record, r.batch_id) for r in got] == [('{"a":1,"id":1}', first), ('{"a":null,"id":2}', first)]
+        counts = landed(lake, "users_landings", "rate_limited bigint, unparseable bigint, records bigint").collect()
+        assert [(r.rate_limited, r.unparseable, r.records) for r in counts] == [(1, 1, 2)]
+
+    more = spark.createDataFrame([(5, second, "users", "u", 200, None, '[{"id":3,"b":true}]')], SCHEMA)
+    with pytest.raises(NewFieldsError, match="'b'"):
+        land_payloads(spark, lake, more, "users")
+    assert landed(lake, "users_records", "record string").count() == 2
+    land_payloads(spark, lake, more, "users", on_new_fields="evolve")
+    assert landed(lake, "users_records", "record string").count() == 3
+    land_payloads(spark, lake, more, "users")
+
+    # A batch whose responses no longer hold records ends up empty.
+    land_payloads(spark, lake, more.withColumn("body", F.lit("[]")), "users")
+    assert landed(lake, "users_records", "record string").count() == 2
+
+
 def test_conform_coerces(spark):
     df = responses(spark, ['[{"id":1,"a":1,"e":{"x":1}},{"id":2,"a":2.5,"e":"t"}]'])
     recs = payloads.unwrap(df)
