@@ -63,12 +63,14 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units per product forecast for the next batch."""
-    return models.demand_forecast(Feeds(spark, source_dir).carts)
+    f = Feeds(spark, source_dir)
+    return models.demand_forecast(f.carts, f.products)
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten recommended products per customer by collaborative filtering."""
-    return models.recommendations(Star(spark, source_dir).fact_sales)
+    """Ten products that a customer has not bought yet, by collaborative filtering."""
+    s = Star(spark, source_dir)
+    return models.recommendations(s.owned_lines, s.dim_customers)
 
 
 def stockout_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_segments_cover_every_customer_once(spark, sf001):
 def test_forecast_holds_up_on_the_last_batch(spark, sf001):
     carts = Feeds(spark, sf001).carts
     last = carts.agg(F.max("batch_id")).first()[0]
-    forecast = models.demand_forecast(carts.where(F.col("batch_id") < last))
+    forecast = models.demand_forecast(carts.where(F.col("batch_id") < last), Feeds(spark, sf001).products.where(F.col("batch_id") < last))
     actual = models.units_per_batch(carts.where(F.col("batch_id") == last)).select("product_id", F.col("units").alias("actual"))
     joined = forecast.join(actual, "product_id", "left").fillna(0.0, ["actual"])
     err = joined.agg(
@@ -65,8 +65,11 @@ def test_recommendations_are_ten_distinct_ranked_products(spark, sf001):
         F.count("*").alias("n"), F.count_distinct("product_id").alias("d"), F.min("rank").alias("lo"), F.max("rank").alias("hi")
     )
     assert per.where("n <> d OR lo <> 1 OR hi <> n OR n > 10").count() == 0
-    known = Star(spark, sf001).silver_cart_items.select("product_id").distinct()
-    assert rec.join(known, "product_id", "left_anti").count() == 0
+    star = Star(spark, sf001)
+    assert rec.join(star.silver_cart_items, "product_id", "left_anti").count() == 0
+    assert rec.join(star.dim_customers, "customer_id", "left_anti").count() == 0
+    assert rec.join(star.owned_lines, ["customer_id", "product_id"], "left_semi").count() == 0
+    assert per.where("n < 10").count() == 0
 
 
 def test_stockout_scores_each_product_once(spark, sf001):
