@@ -54,10 +54,9 @@ def fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     value = lambda x, b: F.when(x.isNotNull(), x).when(F.size("filled") > 0, copied(b)).otherwise(F.lit(0))
     dense = F.transform("minima", lambda x, b: value(x, b).bitwiseAND(F.lit((1 << LOW_BITS) - 1)))
     per_long = 64 // LOW_BITS
-    packed = F.transform(
-        F.sequence(F.lit(0), F.lit(BINS // per_long - 1)),
-        lambda i: F.aggregate(F.slice("dense", i * per_long + 1, per_long), F.lit(0).cast("long"), lambda bits, x: F.shiftleft(bits, LOW_BITS).bitwiseOR(x)),
-    )
+    # One expression a long: Catalyst moves a column that is read once to where it is read, here into a loop.
+    parts = [F.slice("dense", start, per_long) for start in range(1, BINS + 1, per_long)]
+    packed = F.array(*[F.aggregate(part, F.lit(0).cast("long"), lambda bits, x: F.shiftleft(bits, LOW_BITS).bitwiseOR(x)) for part in parts])
     return minima.select("held", dense.alias("dense")).select("held", packed.alias("packed")).select(*[F.col("held")[c].alias(c) for c in own], F.col("packed").alias(name))
 
 
