@@ -83,6 +83,13 @@ def top_level_fields(records: DataFrame) -> dict[str, set[str]]:
     return {r.batch_id: set(r._fields) for r in per_batch.collect()}
 
 
+def refuse_too_large(parsed: DataFrame) -> None:
+    """Fail if a usable response is too large to parse, naming up to ten of them."""
+    lost = parsed.where("_too_large and http_status = 200").select("response_id").limit(10).collect()
+    if lost:
+        raise BodyTooLargeError(f"responses {sorted(r.response_id for r in lost)} are too large to parse; request them in pages")
+
+
 def land_payloads(
     spark: SparkSession,
     lake: Lake,
@@ -109,9 +116,7 @@ def land_payloads(
     if batch_ids is not None:
         valid = valid.where(F.col("batch_id").isin(batch_ids))
     parsed = payloads.parse(valid).checkpoint()
-    lost = parsed.where("_too_large and http_status = 200").select("response_id").limit(10).collect()
-    if lost:
-        raise BodyTooLargeError(f"responses {sorted(r.response_id for r in lost)} of {dataset} are too large to parse; request them in pages")
+    refuse_too_large(parsed)
     recs = payloads.records(parsed)
     types, fields = batch_types(recs), top_level_fields(recs)
     counts = payloads.audit(parsed)

@@ -25,6 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.operators import extract, refine, star
 from shoplake.operators.latest import latest_per_key
@@ -96,6 +97,11 @@ class Pipeline:
 
     def batches_in_landing_order(self) -> list[str]:
         """Valid batch ids ordered by landing time (latest ingestion over all feeds), then id."""
+        order = self.landing_times().groupBy("batch_id").agg(F.max("_landed").alias("_landed")).orderBy("_landed", "batch_id")
+        return [r.batch_id for r in order.collect()]
+
+    def landing_times(self) -> DataFrame:
+        """(batch_id, _landed) for each valid batch of each feed."""
         parts = [
             self.feeds.valid(d).groupBy("batch_id").agg(F.max("ingestion_timestamp").alias("_landed"))
             for d in FEEDS
@@ -103,8 +109,7 @@ class Pipeline:
         landed = parts[0]
         for p in parts[1:]:
             landed = landed.unionByName(p)
-        order = landed.groupBy("batch_id").agg(F.max("_landed").alias("_landed")).orderBy("_landed", "batch_id")
-        return [r.batch_id for r in order.collect()]
+        return landed
 
     def quarantine_invalid(self) -> None:
         run_concurrently(
@@ -113,12 +118,17 @@ class Pipeline:
 
     # -- stages ---------------------------------------------------------------
 
-    def land(self, batch_id: str) -> None:
-        def land_feed(dataset: str) -> None:
-            rows = self.feeds.valid(dataset).where(F.col("batch_id") == batch_id)
-            self.lake.replace_batch(rows, dataset, batch_id)
+    def incoming(self, batch_id: str) -> dict[str, DataFrame]:
+        """The batch's rows of each dataset, in the feeds' columns."""
+        return {d: self.feeds.valid(d).where(F.col("batch_id") == batch_id) for d in FEEDS}
+
+    def schema(self, dataset: str) -> StructType:
+        """Columns of the dataset's landed table."""
+        return self.feeds.raw(dataset).schema
 
-        run_concurrently([lambda d=d: land_feed(d) for d in FEEDS])
+    def land(self, batch_id: str) -> None:
+        rows = self.incoming(batch_id)
+        run_concurrently([lambda d=d, df=df: self.lake.replace_batch(df, d, batch_id) for d, df in rows.items()])
         run_concurrently(
             [
                 lambda: self.lake.replace_batch(
@@ -131,7 +141,7 @@ class Pipeline:
         )
 
     def bronze(self, dataset: str, batch_id: str) -> DataFrame:
-        return self.lake.bronze_batch(dataset, self.feeds.raw(dataset).schema, batch_id)
+        return self.lake.bronze_batch(dataset, self.schema(dataset), batch_id)
 
     def refine(self, batch_id: str, clock: dt.datetime) -> None:
         def refine_one(table: str) -> None:

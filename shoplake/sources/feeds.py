@@ -19,6 +19,23 @@ FEEDS = {
     "product_categories": "category_feed",
 }
 
+# Fields of each dataset's records, as the feed tables hold them.
+RECORD_TYPES = {
+    "products": """id bigint, title string, description string, category string, brand string, sku string,
+        price double, discountPercentage double, rating double, stock bigint, availabilityStatus string,
+        minimumOrderQuantity bigint, warrantyInformation string, shippingInformation string, returnPolicy string,
+        weight double, dimensions struct<width: double, height: double, depth: double>, thumbnail string,
+        tags array<string>,
+        reviews array<struct<rating: bigint, comment: string, date: string, reviewerName: string, reviewerEmail: string>>""",
+    "users": """id bigint, firstName string, lastName string, email string, phone string, gender string, age bigint,
+        birthDate string, address struct<city: string, state: string, country: string, postalCode: string>,
+        company struct<name: string, department: string, title: string>""",
+    "carts": """id bigint, userId bigint, total double, discountedTotal double, totalProducts bigint, totalQuantity bigint,
+        products array<struct<id: bigint, title: string, price: double, quantity: bigint, total: double,
+        discountPercentage: double, discountedTotal: double>>""",
+    "product_categories": "slug string, name string, url string",
+}
+
 LINEAGE_COLUMNS = ["ingestion_timestamp", "source_api", "dataset_name", "batch_id"]
 
 
