@@ -7,7 +7,7 @@ large share of the rows costs one row in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import round2, sales_line_id
@@ -129,6 +129,24 @@ def late_batch_arrivals(landed: DataFrame) -> DataFrame:
     )
 
 
+def lines_total() -> Column:
+    """Sum of a cart's own line totals, 0 without lines."""
+    zero = F.lit(0).cast("decimal(30,6)")
+    total = F.aggregate("products", zero, lambda acc, x: (acc + F.coalesce(x["total"].cast("decimal(30,6)"), zero)).cast("decimal(30,6)"))
+    return round2(F.coalesce(total, zero))
+
+
+def lines_quantity() -> Column:
+    """Sum of a cart's own line quantities, 0 without lines."""
+    none = F.lit(0).cast("bigint")
+    return F.coalesce(F.aggregate("products", none, lambda acc, x: acc + F.coalesce(x["quantity"].cast("bigint"), none)), none)
+
+
+def totals_differ(total: Column, of_lines: Column, quantity: Column, quantity_of_lines: Column) -> Column:
+    """Whether header and lines disagree; a missing header value does."""
+    return total.isNull() | quantity.isNull() | (F.abs(total - of_lines) > 0.005) | (quantity != quantity_of_lines)
+
+
 def cart_total_mismatches(carts: DataFrame) -> DataFrame:
     """Distinct cart snapshots whose header totals disagree with their own lines.
 
@@ -136,30 +154,14 @@ def cart_total_mismatches(carts: DataFrame) -> DataFrame:
     so the shuffle carries the six compared values rather than whole rows.
     """
     distinct = carts.where(F.col("id").isNotNull()).select("*", *row_fingerprint(*carts.columns))
-    zero = F.lit(0).cast("decimal(30,6)")
-    lines_total = F.coalesce(
-        F.aggregate("products", zero, lambda acc, x: (acc + F.coalesce(x["total"].cast("decimal(30,6)"), zero)).cast("decimal(30,6)")),
-        zero,
-    )
-    no_qty = F.lit(0).cast("bigint")
-    lines_qty = F.coalesce(
-        F.aggregate("products", no_qty, lambda acc, x: acc + F.coalesce(x["quantity"].cast("bigint"), no_qty)),
-        no_qty,
-    )
     checked = distinct.select(
         F.col("id").alias("cart_id"),
         "batch_id",
         F.col("total").alias("header_total"),
-        round2(lines_total).alias("lines_total"),
+        lines_total().alias("lines_total"),
         F.col("totalQuantity").alias("header_quantity"),
-        lines_qty.alias("lines_quantity"),
+        lines_quantity().alias("lines_quantity"),
         "_fp1",
         "_fp2",
     ).dropDuplicates(["batch_id", "_fp1", "_fp2"]).drop("_fp1", "_fp2")
-    differs = (
-        F.col("header_total").isNull()
-        | F.col("header_quantity").isNull()
-        | (F.abs(F.col("header_total") - F.col("lines_total")) > 0.005)
-        | (F.col("header_quantity") != F.col("lines_quantity"))
-    )
-    return checked.where(differs)
+    return checked.where(totals_differ(*[F.col(c) for c in ("header_total", "lines_total", "header_quantity", "lines_quantity")]))

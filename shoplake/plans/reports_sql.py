@@ -333,3 +333,28 @@ SELECT product_id, count(*) AS lines,
   {r2('max(CASE WHEN unit_price IS NOT NULL AND list_price IS NOT NULL AND list_price <> 0 THEN abs(unit_price - list_price) / abs(list_price) * 100 END)')} AS max_deviation_pct
 FROM j GROUP BY product_id
 """
+
+BATCH_QUALITY_GATE_SQL = """
+WITH failed AS (
+  SELECT 'products' AS dataset, batch_id, unnest([
+    ('key_present', id IS NULL), ('price_positive', NOT coalesce(price > 0 AND NOT isnan(price), false)),
+    ('discount_in_range', NOT coalesce(discountPercentage BETWEEN 0 AND 100, false)),
+    ('stock_not_negative', NOT coalesce(stock >= 0, false))]) AS f FROM product_feed
+  UNION ALL
+  SELECT 'users', batch_id, unnest([
+    ('key_present', id IS NULL), ('email_present', coalesce(trim(email), '') = ''),
+    ('birth_date_readable', try_strptime(birthDate, '%Y-%m-%d') IS NULL)]) FROM user_feed
+  UNION ALL
+  SELECT 'carts', batch_id, unnest([
+    ('key_present', id IS NULL),
+    ('owner_known', userId IS NULL OR userId NOT IN (SELECT id FROM user_feed WHERE id IS NOT NULL AND regexp_full_match(batch_id, '[0-9]{14}'))),
+    ('totals_match', total IS NULL OR totalQuantity IS NULL
+      OR abs(total - round(coalesce(list_sum(list_transform(products, lambda x: x.total::DECIMAL(30,6))), 0), 2)::DOUBLE) > 0.005
+      OR totalQuantity <> coalesce(list_sum(list_transform(products, lambda x: x.quantity)), 0))]) FROM cart_feed
+  UNION ALL
+  SELECT 'product_categories', batch_id, unnest([('key_present', slug IS NULL)]) FROM category_feed
+)
+SELECT dataset, batch_id, f[1] AS expectation, count(*) AS rows_checked,
+  count(*) FILTER (f[2]) AS rows_failed, count(*) FILTER (f[2]) * 20 > count(*) AS alert
+FROM failed WHERE regexp_full_match(batch_id, '[0-9]{14}') GROUP BY ALL
+"""
