@@ -23,6 +23,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -155,8 +156,8 @@ class Lake:
                     .option("path", target)
                     .saveAsTable(name)
                 )
-            except Exception:
-                # No usable catalog in this session: keep the data, as a plain snapshot under the
+            except AnalysisException:
+                # The catalog refused the table before any row was written: keep a plain snapshot under the
                 # next number (an unfinished folder here has no completion marker and is never read).
                 nxt += 1
                 target = f"{self.path(layer, table)}/v={nxt:08d}"

@@ -80,14 +80,21 @@ def test_bucketed_upsert_shuffles_only_incoming_rows(spark):
 
 
 def test_bucketed_commit_falls_back_without_a_catalog(spark, monkeypatch):
+    from pyspark.errors import AnalysisException
     from pyspark.sql import DataFrameWriter
 
     lake = Lake.scratch(spark, "test-fallback", buckets=4)
 
-    def refuse(self, name, *args, **kwargs):
-        raise RuntimeError("no catalog")
+    def failing(error):
+        def save(self, name, *args, **kwargs):
+            raise error
+
+        return save
 
-    monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
     rows = spark.createDataFrame([(1, "a", "20260101000000")], SCHEMA)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", failing(RuntimeError("a task failed")))
+    with pytest.raises(RuntimeError, match="a task failed"):
+        lake.upsert("silver", "t", rows, ["k"], CLOCK, keys_nullable=False)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", failing(AnalysisException("no catalog")))
     lake.upsert("silver", "t", rows, ["k"], CLOCK, keys_nullable=False)
     assert [tuple(r)[:2] for r in lake.read("silver", "t").collect()] == [(1, "a")]
