@@ -150,3 +150,9 @@ class Spans:
         """As ``hash``, with one word of the run left out."""
         rest = (self.sums[end] - self.sums[left_out + 1]) * self.back[start + 1]
         return mix(self.raw(start, left_out) + rest + (end - start - 1).astype(np.uint64))
+
+    def without_two(self, start: np.ndarray, end: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """As ``hash``, with two words of the run left out, of which ``one`` comes first."""
+        between = (self.sums[other] - self.sums[one + 1]) * self.back[start + 1]
+        rest = (self.sums[end] - self.sums[other + 1]) * self.back[start + 2]
+        return mix(self.raw(start, one) + between + rest + (end - start - 2).astype(np.uint64))
