@@ -30,3 +30,6 @@ def test_written_files(spark, tmp_path):
     assert shards.first().tokens == b"".join(struct.pack(f"<{len(d) + 1}H", *d, 2) for d in documents)
     assert [r.n_tokens for r in token_counts.count(shards, 2).orderBy("document").collect()] == [3, 0, 3]
     assert token_counts.count(shards.where("false"), 2).count() == 0
+    blocks = token_counts.read_shards(spark, f"{tmp_path}/out", 4)  # cuts through both long documents
+    assert blocks.count() == 5
+    assert [(r.document, r.n_tokens) for r in token_counts.count(blocks, 2).orderBy("document").collect()] == [(0, 3), (1, 0), (2, 3)]
