@@ -4,7 +4,9 @@ A text is cut, from left to right, into the longest phrases that occur in a
 reference text of each language. The fewer phrases a reference needs, the
 closer its language is. The longest matches come from a suffix automaton of
 the reference, kept as a table from state and letter to state, so that many
-passages advance by one letter in a single array operation.
+passages advance by one letter in a single array operation. The table has a
+column for each of the commonest letters; the others, thousands in some
+scripts, are looked up in a sorted list of the transitions that exist.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ REFERENCE_LETTERS = 24_000
 #: Labelled documents of a language read for its reference at most, and the characters taken from each.
 SAMPLE_ROWS = 60
 SAMPLE_CHARS = 4_000
-#: Letters told apart; rarer ones match nothing.
-ALPHABET = 60
+#: Letters with a column of their own in the tables.
+COLUMNS = 60
 #: Passages of a document are parsed side by side.
 PASSAGE = 256
 BATCH_CHARS = 2 << 20
-_PAD, _GAP, _RARE = 0, 1, 2
+_PAD, _GAP, _UNSEEN = 0, 1, 2
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> dict[str, str]:
@@ -59,8 +61,9 @@ class Parser:
     def __init__(self, references: dict[str, str]):
         self.languages = list(references)
         counted = Counter(c for t in references.values() for c in t.lower() if c.isalpha())
-        self.alphabet = {c: i for i, (c, _) in enumerate(counted.most_common(ALPHABET), _RARE + 1)}
-        self.width = _RARE + 1 + len(self.alphabet)
+        self.alphabet = {c: i for i, (c, _) in enumerate(counted.most_common(), _UNSEEN + 1)}
+        self.width = _UNSEEN + 1 + min(COLUMNS, len(self.alphabet))
+        self.classes_count = _UNSEEN + 1 + len(self.alphabet)
         self.classes = self._classes()
         self.tables, self.bits = [], []
         for t in references.values():
@@ -70,10 +73,10 @@ class Parser:
             self.bits.append(np.log2(len(letters) + 1))
 
     def _classes(self) -> np.ndarray:
-        out = np.full(0x110000, _GAP, np.uint8)
+        out = np.full(0x110000, _GAP, np.int32)
         for code in range(0x110000):
             if unicodedata.category(chr(code))[0] == "L":
-                out[code] = self.alphabet.get(chr(code).lower(), _RARE)
+                out[code] = self.alphabet.get(chr(code).lower(), _UNSEEN)
         return out
 
     def letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +88,13 @@ class Parser:
         keep[1:] |= got[:-1] != _GAP
         return got[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
 
-    def _automaton(self, letters: list[int]) -> np.ndarray:
-        """Transitions of the suffix automaton: entry state * width + letter is the next state, 0 if there is none."""
+    def _automaton(self, letters: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Transitions of the suffix automaton.
+
+        Entry state * width + letter of the table is the next state, 0 if there
+        is none. For letters without a column, state * classes_count + letter is
+        in the sorted keys, and the next state at the same place in the last array.
+        """
         following: list[dict[int, int]] = [{}]
         link, length, last = [-1], [0], 0
         for c in letters:
@@ -113,10 +121,24 @@ class Parser:
             last = new
         table = np.zeros((len(following), self.width), np.int32)
         for state, row in enumerate(following):
-            table[state, list(row)] = list(row.values())
+            common = [c for c in row if c < self.width]
+            table[state, common] = [row[c] for c in common]
         table[:, _PAD] = np.arange(len(following))
-        table[:, _RARE] = 0
-        return table.ravel()
+        table[:, _UNSEEN] = 0
+        others = sorted((state * self.classes_count + c, after) for state, row in enumerate(following) for c, after in row.items() if c >= self.width)
+        keys, after = np.array([*others, (np.iinfo(np.int64).max, 0)], np.int64).T.copy()
+        return table.ravel(), keys, after
+
+    def _next(self, automaton: tuple[np.ndarray, np.ndarray, np.ndarray], state: np.ndarray, letter: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The state after each letter; ``others`` are the places of letters without a column."""
+        table, keys, after = automaton
+        if not len(others):
+            return table[state * self.width + letter]
+        out = table[state * self.width + np.where(letter < self.width, letter, _UNSEEN)]
+        wanted = state[others] * self.classes_count + letter[others]
+        at = np.searchsorted(keys, wanted)
+        out[others] = np.where(keys[at] == wanted, after[at], 0)
+        return out
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(bits per letter by language and text, whether a text has a letter)."""
@@ -128,15 +150,17 @@ class Parser:
         start = first[doc] + ordinal * PASSAGE
         stop = np.minimum(start + PASSAGE, first[doc + 1]) if len(doc) else start
         cost = np.zeros((len(self.languages), len(texts)))
-        padded = np.append(letters, np.zeros(PASSAGE, np.uint8))
+        padded = np.append(letters, np.zeros(PASSAGE, np.int32))
         steps = [np.where(start + i < stop, padded[start + i], _PAD).astype(np.int64) for i in range(int((stop - start).max(initial=0)))]
-        for k, table in enumerate(self.tables):
-            state = np.zeros(len(doc), np.int64)
+        others = [np.flatnonzero(c >= self.width) for c in steps]
+        root = np.zeros(len(doc), np.int64)
+        for k, automaton in enumerate(self.tables):
+            state = root
             count = np.zeros(len(doc), np.int64)
-            for i, c in enumerate(steps):
-                ahead = table[state * self.width + c]
+            for c, some in zip(steps, others):
+                ahead = self._next(automaton, state, c, some)
                 ended = (ahead == 0) & (c != _PAD)
-                fresh = table[c]
+                fresh = self._next(automaton, root, c, some)
                 count += ended
                 count += ended & (fresh == 0) & (state != 0)  # a letter the reference lacks is a phrase too
                 state = np.where(ended, fresh, ahead)

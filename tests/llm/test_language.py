@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ def test_phrases():
     assert parser.predict(texts[:2] + [None, "", "12 !", "the " * 400])[0] == ["a", "b", "und", "und", "und", "a"]
 
 
+def test_scripts_with_many_letters():
+    rng = random.Random(3)
+    letters = [chr(0x4E00 + i) for i in range(400)]
+    # Made-up languages: the same letters, in other words.
+    words = {k: ["".join(rng.choices(letters, k=3)) for _ in range(300)] for k in "ab"}
+    parser = language.Parser({k: "".join(rng.choices(w, k=2000)) for k, w in words.items()})
+    texts = ["".join(rng.choices(words[k], k=30)) for k in "abab"]
+    languages, lead = parser.predict(texts)
+    assert languages == list("abab") and lead.min() > 0.3
+
+
 def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     held = jobs.document_languages(spark, sf001).where("held_out").join(truth, "doc_id").where("lang is not null")
