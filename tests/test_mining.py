@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import approx, baskets, identity
@@ -76,6 +77,11 @@ def test_co_purchase_rank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-8
 
 
+def test_co_purchase_rank_refuses_unfinished_ranks(spark):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        baskets.co_purchase_rank(lines(spark), max_iterations=2)
+
+
 def test_identity_clusters(spark):
     # Made-up contact rows: 1-2 share an email (case and padding differ), 2-3 a phone, 4 alone, 5 has blanks.
     rows = [
