@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import fingerprints, language, lines, mixing, near_copies, pieces, quality, repeats, warc
+from shoplake.llm import clusters, fingerprints, language, lines, mixing, near_copies, negatives, pieces, quality, repeats, warc
 from shoplake.session import scratch_dir
 
 #: Weights of the sources in code-point order, in turn.
@@ -86,3 +86,17 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents without the lines that an earlier line repeats: doc_id, n_lines, n_removed, text."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     return lines.remove(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hardest negatives of every hundredth embedding; every seventh has its label moved on by one, as noise."""
+    rows = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(rows.withColumn("label", noisy), F.col("vec_id") % 100 == 0, factor=256)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, with the digest of its centroid."""
+    found = clusters.cluster(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
