@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import clusters, fingerprints, language, lines, mixing, near_copies, negatives, pieces, quality, repeats, warc
+from shoplake.llm import clusters, fingerprints, language, lines, mixing, near_copies, negatives, personal, pieces, quality, repeats, warc
 from shoplake.session import scratch_dir
 
 #: Weights of the sources in code-point order, in turn.
@@ -100,3 +100,11 @@ def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     found = clusters.cluster(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in all documents: counts by kind, the digest of what goes by form, and all spans."""
+    found = personal.find(spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{personal.KINDS[kind]}")
+    by_form = personal.as_text(F.filter("spans", lambda s: s["kind"] < 4))
+    return found.select("doc_id", *map(of_kind, range(4)), F.sha2(by_form.cast("binary"), 256).alias("base_sha256"), personal.as_text(F.col("spans")).alias("spans"))
