@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import word_arrays
@@ -157,11 +157,11 @@ def _intact(one: np.ndarray, other: np.ndarray, n: np.ndarray, shared: np.ndarra
 
 
 def _variants(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    """(form, side, doc_id, line): hashes of each line with up to ``edits`` units left out, salted by what makes lines with equal forms near."""
+    """(form, one, other, doc_id, line): a hash of each line without up to ``edits`` units, and the places of these, -1 for none."""
 
-    def rows(batch, own, form, salt, side):
-        got = word_arrays.mix(form + word_arrays.mix(salt.astype(np.uint64))).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(got), pa.array(np.full(len(got), side, np.int32)), *[batch.column(i).take(pa.array(own)) for i in (1, 2)]], ["form", "side", "doc_id", "line"])
+    def rows(batch, own, form, one, other):
+        places = [np.broadcast_to(p, len(own)).astype(np.int32) for p in (one, other)]
+        return pa.RecordBatch.from_arrays([pa.array(form.view(np.int64)), *map(pa.array, places), *[batch.column(i).take(pa.array(own)) for i in (1, 2)]], ["form", "one", "other", "doc_id", "line"])
 
     for batch in batches:
         places, shared = batch.column(4).to_pylist(), batch.column(5).to_numpy()
@@ -169,21 +169,16 @@ def _variants(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.Reco
             start, end, doc, _ = _lines(words)
             units, first, last = _units(words, start, end, words.hashes())
             spans, own = word_arrays.Spans(units), doc + lo
-            whole = np.zeros(len(own), np.int64)
-            yield rows(batch, own, spans.hash(first, last), whole, _SHORT)
+            yield rows(batch, own, spans.hash(first, last), -1, -1)
             fronts = [[0, *(p for p in places[o] or () if 0 < p < n)] for o, n in zip(own, last - first)]
             backs = [[n - 1, *(n - 1 + p for p in places[o] or () if -n < p < 0)] for o, n in zip(own, last - first)]
 
             either = [sorted({*f, *b}) for f, b in zip(fronts, backs)]
             line = np.repeat(np.arange(len(own)), [len(e) for e in either])
             at = np.array([p for e in either for p in e], np.int64)
-            form = spans.without(first[line], last[line], first[line] + at)
-            yield rows(batch, own[line], form, whole[line], _LONG)  # one left out
+            yield rows(batch, own[line], spans.without(first[line], last[line], first[line] + at), at, -1)
             if edits == 1:
-                yield rows(batch, own[line], form, at + 1, _ALL)  # one replaced
                 continue
-            yield rows(batch, own[line], form, whole[line] + 1, _ALL)  # one replaced, or moved
-            yield rows(batch, own[line], form, at + 2, _SHORT)  # one replaced, and one left out of the other line
 
             line = np.repeat(np.arange(len(own)), [len(f) for f in fronts])
             i = np.array([p for f in fronts for p in f], np.int64)
@@ -199,11 +194,23 @@ def _variants(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.Reco
                 n = (last - first)[ln]
                 ok = (other > one) & (other < n) & _intact(one, other, n, shared[own[ln]])
                 ln, one, other = ln[ok], one[ok], other[ok]
-                form = spans.without_two(first[ln], last[ln], first[ln] + one, first[ln] + other)
-                yield rows(batch, own[ln], form, (one + 1 << 32) + other, _ALL)  # both replaced
-                yield rows(batch, own[ln], form, whole[ln], _LONG)
-                yield rows(batch, own[ln], form, one + 2, _LONG)
-                yield rows(batch, own[ln], form, other + 1, _LONG)
+                yield rows(batch, own[ln], spans.without_two(first[ln], last[ln], first[ln] + one, first[ln] + other), one, other)
+
+
+def _matches(edits: int) -> Column:
+    """The keys by which a form may match equal ones, and its side there: what makes lines with equal forms near."""
+
+    def keys(*pairs: tuple[Column, int]) -> Column:
+        return F.array(*[F.struct(key.cast("long").alias("key"), F.lit(side).alias("side")) for key, side in pairs])
+
+    one, other, none = F.col("one"), F.col("other"), F.lit(0)
+    if edits == 1:  # one left out; one replaced
+        single = keys((none, _LONG), (one + 1, _ALL))
+    else:  # one left out; one replaced, or moved; one replaced, and one left out of the other line
+        single = keys((none, _LONG), (none + 1, _ALL), (one + 2, _SHORT))
+    both = F.shiftleft((one + 1).cast("long"), 32) + other
+    double = keys((both, _ALL), (none, _LONG), (one + 2, _LONG), (other + 1, _LONG))
+    return F.when(one < 0, keys((none, _SHORT))).when(other < 0, single).otherwise(double)
 
 
 def within(a: list[str] | str, b: list[str] | str, edits: int) -> bool:
@@ -258,15 +265,19 @@ def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", edits: in
     wanted = firsts.join(sharing, "key").groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "shared")).alias("wanted"))
     texts = written(rows.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_texts, "key long, doc_id long, line int, shared int, text string"), "texts")
 
+    # Equal beginnings, ends and forms meet once: windows over one exchange find what differs or matches there.
     edges = texts.select("key", "shared", "text").mapInArrow(_edges, "edge long, next long, key long, place int")
-    forks = edges.groupBy("edge").agg(F.min("next").alias("a"), F.max("next").alias("b")).where("a <> b").select("edge")
-    places = edges.join(forks, "edge", "left_semi").groupBy("key").agg(F.collect_list("place").alias("places"))
-    varied = written(texts.join(places, "key", "left").select("key", "doc_id", "line", "text", "places", "shared").mapInArrow(lambda batches: _variants(batches, edits), "form long, side int, doc_id long, line int"), "varied")
+    met = Window.partitionBy("edge")
+    forks = edges.select("key", "place", (F.min("next").over(met) < F.max("next").over(met)).alias("forks")).where("forks")
+    places = forks.groupBy("key").agg(F.collect_list("place").alias("places"))
+    varied = texts.join(places, "key", "left").select("key", "doc_id", "line", "text", "places", "shared").mapInArrow(lambda batches: _variants(batches, edits), "form long, one int, other int, doc_id long, line int")
+    repeats = varied.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("form"))).where("n > 1")
     order = F.struct("doc_id", "line")
-    firsts_of = [F.min(F.when(F.col("side") == side, order)).alias(name) for side, name in ((_ALL, "all"), (_LONG, "long"), (_SHORT, "short"))]
-    groups = varied.groupBy("form").agg(*firsts_of, F.count(F.lit(1)).alias("n")).where("n > 1 and (all is not null or long is not null and short is not null)").drop("n")
-    other = F.when(F.col("side") == _ALL, F.col("all")).when(F.col("side") == _LONG, F.col("short")).otherwise(F.col("long"))
-    pairs = varied.join(groups, "form").where(other < order).select(order.alias("at"), other.alias("earlier")).distinct()
+    sided = repeats.select("form", order.alias("at"), F.inline(_matches(edits)))
+    met = Window.partitionBy("form", "key")
+    first = lambda side: F.min(F.when(F.col("side") == side, F.col("at"))).over(met)
+    other = F.when(F.col("side") == _ALL, first(_ALL)).when(F.col("side") == _LONG, first(_SHORT)).otherwise(first(_LONG))
+    pairs = sided.select("at", other.alias("earlier")).where("earlier < at").distinct()
     sides = pairs.join(texts.select(order.alias("at"), "key", F.col("text").alias("own")), "at").join(texts.select(order.alias("earlier"), F.col("text").alias("other")), "earlier")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
