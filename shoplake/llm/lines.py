@@ -126,7 +126,7 @@ def _spread(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(edge, next, key, place): each beginning and end of a line, the unit that follows it, and its length, negative for ends.
+    """(edge, next, key, place): each beginning and end of a line, half the hash of the unit that follows it, and its length, negative for ends.
 
     A line that shares no first part with another parts from it within that part.
     """
@@ -144,7 +144,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 following = units[np.minimum(b, len(units) - 1)] if kind == _FRONT else units[np.maximum(a - 1, 0)]
                 following = np.where(size == n[line], np.uint64(0), following)
                 edge = word_arrays.mix(spans.hash(a, b) + np.uint64(kind))
-                yield pa.RecordBatch.from_arrays([pa.array(edge.view(np.int64)), pa.array(following.view(np.int64)), batch.column(0).take(pa.array(doc[line] + lo)), pa.array((size if kind == _FRONT else -size).astype(np.int32))], ["edge", "next", "key", "place"])
+                yield pa.RecordBatch.from_arrays([pa.array(edge.view(np.int64)), pa.array(following.astype(np.uint32).view(np.int32)), batch.column(0).take(pa.array(doc[line] + lo)), pa.array((size if kind == _FRONT else -size).astype(np.int32))], ["edge", "next", "key", "place"])
 
 
 def _intact(one: np.ndarray, other: np.ndarray, n: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -259,14 +259,15 @@ def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", edits: in
         lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "parts")).alias("first"), F.count(F.lit(1)).alias("n"))
         .select("key", "first.*", "n"), "firsts",
     )
+    # Equal parts, edges and forms meet once: windows over one exchange find what differs or matches there.
     parts = firsts.where(F.lit(edits > 0)).select("key", F.explode("parts").alias("part"))
-    twins = parts.groupBy("part").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("part")
-    sharing = parts.join(twins, "part", "left_semi").groupBy("key").agg(F.bit_or(F.expr("shiftleft(1, cast(part & 3 as int))")).alias("shared"))
+    met = Window.partitionBy("part")
+    twins = parts.select("key", "part", (F.min("key").over(met) < F.max("key").over(met)).alias("twins")).where("twins")
+    sharing = twins.groupBy("key").agg(F.bit_or(F.expr("shiftleft(1, cast(part & 3 as int))")).alias("shared"))
     wanted = firsts.join(sharing, "key").groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "shared")).alias("wanted"))
     texts = written(rows.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_texts, "key long, doc_id long, line int, shared int, text string"), "texts")
 
-    # Equal beginnings, ends and forms meet once: windows over one exchange find what differs or matches there.
-    edges = texts.select("key", "shared", "text").mapInArrow(_edges, "edge long, next long, key long, place int")
+    edges = texts.select("key", "shared", "text").mapInArrow(_edges, "edge long, next int, key long, place int")
     met = Window.partitionBy("edge")
     forks = edges.select("key", "place", (F.min("next").over(met) < F.max("next").over(met)).alias("forks")).where("forks")
     places = forks.groupBy("key").agg(F.collect_list("place").alias("places"))

@@ -89,7 +89,11 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, te
     same = lambda x, y: F.call_function("shiftright", x, F.col("bits")) == F.call_function("shiftright", y, F.col("bits"))
     again = F.filter("placed", lambda x, i: F.coalesce(same(x, F.get("placed", i + 1)), F.lit(False)) | F.coalesce(same(x, F.get("placed", i - 1)), F.lit(False)))
     place_mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
-    repeats = windows.withColumn("again", again).withColumn("starts", F.sort_array(F.transform("again", lambda x: x.bitwiseAND(place_mask))))
+    # The place cost the hash some bits, so the few windows left are compared once more by their whole hash.
+    whole = F.sort_array(F.transform("again", lambda x: F.struct(F.get("windows", x.bitwiseAND(place_mask).cast("int")).alias("hash"), x.bitwiseAND(place_mask).alias("at"))))
+    equal = lambda x, i: F.coalesce(x["hash"] == F.get("whole", i)["hash"], F.lit(False))
+    repeated = F.filter("whole", lambda x, i: equal(x, i + 1) | equal(x, i - 1))
+    repeats = windows.withColumn("again", again).withColumn("whole", whole).withColumn("starts", F.sort_array(F.transform(repeated, lambda x: x["at"])))
     covered = F.aggregate(
         F.transform("starts", lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("starts", i + 1) - x, F.lit(3).cast("long")))),
         F.lit(0).cast("long"), lambda total, x: total + x,

@@ -47,8 +47,11 @@ def read_shards(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
 
 
 def write_shard_files(documents: DataFrame, path: str, separator: int, width: int = 2, most: int = 10_000) -> None:
-    """Write ``tokens``, the encoded ids of each document, as shards of up to ``most`` documents."""
-    mark = separator.to_bytes(width, "little").decode("latin-1")
+    """Write ``tokens``, the encoded ids of each document, as shards of up to ``most`` documents.
+
+    Spark ends rows in text, so every byte of the separator must be below 128.
+    """
+    mark = separator.to_bytes(width, "little").decode("ascii")
     documents.select(F.col("tokens").cast("string")).write.option("lineSep", mark).option("maxRecordsPerFile", most).text(path)
 
 
