@@ -22,17 +22,26 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_``, a name for each text and id: ids may be null, or stand for several texts."""
+    return docs.withColumn("row_", F.xxhash64("doc_id", "text"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies, and of rows with equal ids."""
-    kept = near_copies.groups(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    """One document of each group of near-copies, that with the least id; texts without words stay."""
+    rows = _named(docs)
+    groups = near_copies.groups(rows, key="row_").select(F.col("doc_id").alias("row_"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_")
+    kept = rows.select("row_", "doc_id").join(groups, "row_").groupBy("component_id").agg(F.min(order)["row_"].alias("row_"))
+    return rows.dropDuplicates(["row_"]).join(kept, "row_", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the mix takes them, to the nearest whole number of times."""
-    taken = mixing.mix(docs, jobs.MIX_WEIGHTS).where("taken > 0 and doc_id is not null")
-    times = taken.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("times_")).where("times_ > 0")
-    return docs.join(times, "doc_id").withColumn("times_", F.explode(F.sequence(F.lit(1), F.col("times_")))).select(*docs.columns)
+    rows = _named(docs)
+    taken = mixing.mix(rows, jobs.MIX_WEIGHTS, key="row_").where("taken > 0").withColumnRenamed("doc_id", "row_")
+    times = taken.groupBy("row_").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("times_")).where("times_ > 0")
+    return rows.join(times, "row_").withColumn("times_", F.explode(F.sequence(F.lit(1), F.col("times_")))).select(*docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
