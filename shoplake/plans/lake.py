@@ -1,20 +1,18 @@
-"""Lake storage on plain Parquet: bronze partitions, versioned keyed tables, ledger, quarantine.
+"""Lake storage on plain Parquet: bronze partitions, small versioned tables, ledger, quarantine.
 
 Layout under a root folder::
 
     bronze/<table>/batch_id=<id>/...      one partition per batch, replaced whole
     quarantine/<table>/...                rows with malformed batch ids, as they came
-    <layer>/<table>/v=<n>/...             keyed tables, one complete snapshot per commit
+    <layer>/<table>/v=<n>/...             versioned tables, one complete snapshot per commit
+    <layer>/<table>/part=<n>/...          refined tables and the star schema, see ``keyed``
     control/batch_ledger/v=<n>/...        the batch ledger, versioned the same way
 
-A keyed table is committed by writing its next state as a new snapshot folder;
+A versioned table is committed by writing its next state as a new snapshot folder;
 Spark's committer marks it with ``_SUCCESS`` when every task has finished, and
 readers take the newest marked snapshot. A run that stops part-way leaves an
 unmarked folder that nothing reads, so resuming simply writes the next snapshot.
 Nothing is ever deleted; folder numbers only grow.
-
-Parquet has no MERGE, so an upsert rewrites the table; on a table format that
-supports it, ``DataFrame.mergeInto`` with the same conditions is the cheaper path.
 """
 
 from __future__ import annotations
@@ -29,19 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.operators import ledger as ledger_ops
-from shoplake.operators.upsert import assert_unique_keys, merge_state
 from shoplake.session import scratch_dir
 
 
 class Lake:
     """Tables of one lake root.
 
-    With ``buckets``, keyed tables whose keys are never null are stored in that
-    many buckets of the key (and registered as external catalog tables of the
-    session), so each upsert shuffles only the incoming rows: the stored side
-    is read bucket by bucket, and the join's tasks, one per bucket, write the
-    next snapshot's buckets directly. Without the catalog entry (a new session)
-    the same folders read as plain Parquet.
+    ``buckets`` is the number of parts of keyed tables. Versioned tables with a
+    key are stored in as many buckets of it (and registered as external catalog
+    tables of the session), so a merge shuffles only the incoming rows. Without
+    the catalog entry (a new session) the same folders read as plain Parquet.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
@@ -168,28 +163,6 @@ class Lake:
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
-    def upsert(
-        self,
-        layer: str,
-        table: str,
-        source: DataFrame,
-        keys: Sequence[str],
-        clock: dt.datetime,
-        guarded: bool = True,
-        keys_nullable: bool = True,
-    ) -> DataFrame:
-        """Upsert one-row-per-key ``source``; guarded upserts never let an older batch win.
-
-        A guarded upsert takes one batch, and first checks that it holds each
-        key once (nulls equal), since a repeated key would make the result
-        depend on row order.
-        """
-        if guarded:
-            assert_unique_keys(source, keys)
-        current = self.read(layer, table)
-        nxt = merge_state(current, source, keys, clock, "batch_id" if guarded else None, null_safe=keys_nullable)
-        return self.commit(layer, table, nxt, bucket_by=None if keys_nullable else keys)
-
     def overwrite(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         return self.commit(layer, table, df)
 

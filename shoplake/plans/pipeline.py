@@ -8,8 +8,9 @@ One batch moves through the layers as a chain of Spark jobs:
 3. each silver table takes the batch's rows (one per key, ties broken by the
    output columns) through a guarded upsert, so an older batch never
    overwrites a newer one, whatever order batches land in;
-4. dimensions, then facts, are rebuilt from the merged silver state and
-   upserted by key (last write wins), and the inventory reference is written;
+4. dimensions, then facts, are computed anew for the keys that the batch's
+   changes can affect (a product's facts when its category is renamed, say) and
+   upserted, which rewrites only what differs; the counts go to an audit table;
 5. only then is the batch marked ``completed``.
 
 A run stopped anywhere leaves the batch open; the next run picks the open
@@ -30,6 +31,7 @@ from pyspark.sql.types import StructType
 from shoplake.operators import extract, refine, star
 from shoplake.operators.latest import latest_per_key
 from shoplake.operators.ledger import OPEN, next_batch
+from shoplake.plans.keyed import KeyedTable, touched
 from shoplake.plans.lake import Lake
 from shoplake.plans.star import SNAPSHOT_DATE, Star
 from shoplake.sources.feeds import FEEDS, Feeds, invalid_rows
@@ -55,6 +57,8 @@ GOLD_KEYS = {
     "fact_product_reviews": ["review_id"],
 }
 
+CHANGE_COUNTS = "table_name string, inserted bigint, updated bigint, unchanged bigint"
+
 STAGES = ("land", "silver", "dimensions", "facts")
 
 
@@ -92,6 +96,9 @@ class Pipeline:
         self.feeds = Feeds(spark, source_dir)
         self.lake = lake
         self.snapshot_date = snapshot_date
+        self.silver_tables = {t: KeyedTable(lake, "silver", t, keys, guarded=True, nullable=t in NULLABLE_KEYS) for t, (_, _, keys) in SILVER.items()}
+        self.gold_tables = {t: KeyedTable(lake, "gold", t, keys) for t, keys in GOLD_KEYS.items()}
+        self.inventory_status = KeyedTable(lake, "gold", "ref_inventory_status", ["inventory_risk"])
 
     # -- planning -------------------------------------------------------------
 
@@ -147,51 +154,51 @@ class Pipeline:
         def refine_one(table: str) -> None:
             bronze_table, candidates, keys = SILVER[table]
             rows = latest_per_key(candidates(self.bronze(bronze_table, batch_id)), keys)
-            nullable = table in NULLABLE_KEYS
-            self.lake.upsert("silver", table, rows, keys, clock, guarded=True, keys_nullable=nullable)
+            self.silver_tables[table].upsert(rows, clock, batch_id)
 
         run_concurrently([lambda t=t: refine_one(t) for t in SILVER])
 
     def silver(self, table: str) -> DataFrame:
-        df = self.lake.read("silver", table)
-        if df is None:
-            raise RuntimeError(f"silver table {table} has never been written")
-        return df.drop("created_timestamp", "updated_timestamp")
+        return _rows(self.silver_tables[table])
 
     def gold(self, table: str) -> DataFrame:
-        df = self.lake.read("gold", table)
-        if df is None:
-            raise RuntimeError(f"gold table {table} has never been written")
-        return df.drop("created_timestamp", "updated_timestamp")
+        return _rows(self.gold_tables[table])
 
-    def build_dimensions(self, clock: dt.datetime) -> None:
+    def build_dimensions(self, batch_id: str, clock: dt.datetime) -> None:
+        """Bring the dimensions up to date with what the batch changed in the refined tables."""
+        changed = lambda table: (self.silver_tables[table].changes(batch_id), SILVER[table][2])
+        products = touched(self.silver("products"), changed("products"), changed("product_categories"))
         dims = {
-            "dim_products": star.dim_products(self.silver("products"), self.silver("product_categories")),
-            "dim_customers": star.dim_customers(self.silver("customers")),
-            "dim_carts": star.dim_carts(self.silver("carts")),
+            "dim_products": star.dim_products(products, self.silver("product_categories")),
+            "dim_customers": star.dim_customers(touched(self.silver("customers"), changed("customers"))),
+            "dim_carts": star.dim_carts(touched(self.silver("carts"), changed("carts"))),
         }
-        run_concurrently(
-            [
-                lambda t=t, df=df: self.lake.upsert("gold", t, df, GOLD_KEYS[t], clock, guarded=False, keys_nullable=False)
-                for t, df in dims.items()
-            ]
-        )
+        run_concurrently([lambda t=t, df=df: self.gold_tables[t].upsert(df, clock, batch_id) for t, df in dims.items()])
 
-    def build_facts(self, clock: dt.datetime) -> None:
+    def build_facts(self, batch_id: str, clock: dt.datetime) -> None:
+        """Bring the facts up to date: changed lines and reviews, and those of changed products and carts."""
+        changed = lambda table: (self.silver_tables[table].changes(batch_id), SILVER[table][2])
+        changed_dim = lambda table: (self.gold_tables[table].changes(batch_id), GOLD_KEYS[table])
         products = self.gold("dim_products")
+        lines = touched(self.silver("cart_items"), changed("cart_items"), changed_dim("dim_products"), changed_dim("dim_carts"))
+        reviews = touched(self.silver("product_reviews"), changed("product_reviews"), changed_dim("dim_products"))
         facts = {
-            "fact_sales": star.fact_sales(
-                self.silver("cart_items"), self.gold("dim_carts"), products, self.snapshot_date
-            ),
-            "fact_product_reviews": star.fact_product_reviews(self.silver("product_reviews"), products),
+            "fact_sales": star.fact_sales(lines, self.gold("dim_carts"), products, self.snapshot_date),
+            "fact_product_reviews": star.fact_product_reviews(reviews, products),
         }
-        tasks = [
-            lambda t=t, df=df: self.lake.upsert("gold", t, df, GOLD_KEYS[t], clock, guarded=False, keys_nullable=False)
-            for t, df in facts.items()
-        ]
-        tasks.append(lambda: self.lake.overwrite("gold", "ref_inventory_status", star.ref_inventory_status(self.spark)))
+        tasks = [lambda t=t, df=df: self.gold_tables[t].upsert(df, clock, batch_id) for t, df in facts.items()]
+        tasks.append(lambda: self.inventory_status.upsert(star.ref_inventory_status(self.spark), clock, batch_id))
         run_concurrently(tasks)
 
+    def count_changes(self, batch_id: str) -> None:
+        """Keep how many rows of each star table the batch added, altered and left as they were."""
+        def count(table: str) -> tuple:
+            made = self.gold_tables[table].changes(batch_id).agg(F.count_if("inserted").alias("inserted"), F.count_if(~F.col("inserted")).alias("updated")).first()
+            return table, made.inserted, made.updated, self.gold(table).count() - made.inserted - made.updated
+
+        counts = run_concurrently([lambda t=t: count(t) for t in GOLD_KEYS])
+        self.lake.replace_batch(self.spark.createDataFrame(counts, CHANGE_COUNTS), "star_changes", batch_id)
+
     # -- runs -------------------------------------------------------------------
 
     def run_batch(self, batch_id: str, clock: dt.datetime | None = None, stop_after: str | None = None) -> None:
@@ -202,9 +209,10 @@ class Pipeline:
         _maybe_stop(stop_after, "land")
         self.refine(batch_id, clock)
         _maybe_stop(stop_after, "silver")
-        self.build_dimensions(clock)
+        self.build_dimensions(batch_id, clock)
         _maybe_stop(stop_after, "dimensions")
-        self.build_facts(clock)
+        self.build_facts(batch_id, clock)
+        self.count_changes(batch_id)
         _maybe_stop(stop_after, "facts")
         self.lake.ledger_complete([batch_id], clock)
 
@@ -245,17 +253,15 @@ class Pipeline:
     # -- comparison -------------------------------------------------------------
 
     def tables(self) -> dict[str, DataFrame]:
-        out = {
-            "silver_products": self.lake.read("silver", "products"),
-            "silver_categories": self.lake.read("silver", "product_categories"),
-            "silver_customers": self.lake.read("silver", "customers"),
-            "silver_carts": self.lake.read("silver", "carts"),
-            "silver_cart_items": self.lake.read("silver", "cart_items"),
-            "silver_product_reviews": self.lake.read("silver", "product_reviews"),
-        }
-        for t in GOLD_KEYS:
-            out[t] = self.lake.read("gold", t)
-        return out
+        names = {"silver_categories" if t == "product_categories" else f"silver_{t}": table for t, table in self.silver_tables.items()}
+        return {name: table.read() for name, table in (names | self.gold_tables).items()}
+
+
+def _rows(table: KeyedTable) -> DataFrame:
+    df = table.read()
+    if df is None:
+        raise RuntimeError(f"{table.path} has never been written")
+    return df.drop("created_timestamp", "updated_timestamp")
 
 
 def _maybe_stop(stop_after: str | None, stage: str) -> None:

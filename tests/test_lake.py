@@ -59,23 +59,17 @@ def test_ledger_is_created_once_and_never_cleared(spark):
     assert rows[0].updated_timestamp > rows[0].created_timestamp
 
 
-def test_bucketed_upsert_shuffles_only_incoming_rows(spark):
+def test_bucketed_snapshots_join_without_a_shuffle(spark):
     from pyspark.sql import functions as F
 
-    from shoplake.operators.upsert import merge_state
-
     lake = Lake.scratch(spark, "test-buckets", buckets=8)
-    first = spark.range(1000).select(F.col("id").cast("int").alias("k"), F.lit("a").alias("v"), F.lit("20260101000000").alias("batch_id"))
-    lake.upsert("silver", "t", first, ["k"], CLOCK, keys_nullable=False)
-    incoming = spark.range(500, 1500).select(
-        F.col("id").cast("int").alias("k"), F.lit("b").alias("v"), F.lit("20260102000000").alias("batch_id")
-    )
-    plan = merge_state(lake.read("silver", "t"), incoming, ["k"], CLOCK, null_safe=False)._jdf.queryExecution().executedPlan().toString()
-    assert "Bucketed: true" in plan
-    assert plan.count("Exchange hashpartitioning") == 1
-    lake.upsert("silver", "t", incoming, ["k"], CLOCK + dt.timedelta(days=1), keys_nullable=False)
-    got = lake.read("silver", "t")
-    assert got.count() == 1500 and got.where("v = 'b'").count() == 1000
+    rows = lambda n, v: spark.range(n).select(F.col("id").cast("int").alias("k"), F.lit(v).alias("v"))
+    lake.commit("silver", "t", rows(1000, "a"), bucket_by=["k"])
+    joined = lake.read("silver", "t").join(rows(1500, "b").hint("merge"), "k", "full_outer")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    lake.commit("silver", "t", rows(1500, "b"), bucket_by=["k"])
+    assert lake.read("silver", "t").where("v = 'b'").count() == 1500
     assert spark.read.parquet(f"{lake.path('silver', 't')}/v=00000002").count() == 1500
 
 
@@ -94,7 +88,7 @@ def test_bucketed_commit_falls_back_without_a_catalog(spark, monkeypatch):
     rows = spark.createDataFrame([(1, "a", "20260101000000")], SCHEMA)
     monkeypatch.setattr(DataFrameWriter, "saveAsTable", failing(RuntimeError("a task failed")))
     with pytest.raises(RuntimeError, match="a task failed"):
-        lake.upsert("silver", "t", rows, ["k"], CLOCK, keys_nullable=False)
+        lake.commit("silver", "t", rows, bucket_by=["k"])
     monkeypatch.setattr(DataFrameWriter, "saveAsTable", failing(AnalysisException("no catalog")))
-    lake.upsert("silver", "t", rows, ["k"], CLOCK, keys_nullable=False)
+    lake.commit("silver", "t", rows, bucket_by=["k"])
     assert [tuple(r)[:2] for r in lake.read("silver", "t").collect()] == [(1, "a")]

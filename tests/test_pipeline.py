@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.ledger import DONE, OPEN
 from shoplake.plans import ledger, runs
 from shoplake.plans.lake import Lake
-from shoplake.plans.pipeline import Pipeline, expected_tables, table_report
+from shoplake.plans.pipeline import GOLD_KEYS, Pipeline, expected_tables, table_report
 
 
 def report(df):
@@ -30,9 +30,9 @@ def test_older_batch_never_overwrites(spark, sf0001):
     p = Pipeline(spark, sf0001, lake)
     order = sorted(p.batches_in_landing_order())
     p.run_batch(order[-1])
-    newest = {r.product_id: r.batch_id for r in lake.read("silver", "products").collect()}
+    newest = {r.product_id: r.batch_id for r in p.silver("products").collect()}
     p.run_batch(order[0])
-    after = {r.product_id: r.batch_id for r in lake.read("silver", "products").collect()}
+    after = {r.product_id: r.batch_id for r in p.silver("products").collect()}
     assert all(after[k] == v for k, v in newest.items())
     assert lake.bronze("products", p.feeds.raw("products").schema).select("batch_id").distinct().count() == 2
 
@@ -100,10 +100,28 @@ def test_scheduled_run_without_open_batch_runs_an_empty_new_batch(spark, sf0001)
     lake.ledger_init(done)
     p = Pipeline(spark, sf0001, lake)
     p.run_batch(p.batches_in_landing_order()[0])
-    before = lake.read("silver", "products").count()
+    before = p.silver("products").count()
     chosen = p.run_next(clock)
     assert chosen == "20260310020000"
     rows = [r for r in lake.ledger().collect() if r.batch_id == chosen]
     assert [(r.status, r.created_timestamp) for r in rows] == [(DONE, dt.datetime(2026, 3, 10, 2, 0))]
-    assert lake.read("silver", "products").count() == before
+    assert p.silver("products").count() == before
     assert lake.bronze("products", p.feeds.raw("products").schema).where(F.col("batch_id") == chosen).count() == 0
+
+
+def test_refresh_counts_what_each_batch_changes(spark, sf0001, tmp_path):
+    """Three batches, in landing order, against the whole star computed anew after each."""
+    batches = ["20260306021845", "20260308021433", "20260307020050"]
+    before, want = {}, {}
+    for n in range(1, len(batches) + 1):
+        folder = f"{tmp_path}/{n}"
+        for feed in ("product_feed", "user_feed", "cart_feed", "category_feed"):
+            spark.read.parquet(f"{sf0001}/{feed}.parquet").where(F.col("batch_id").isin(batches[:n])).write.parquet(f"{folder}/{feed}.parquet")
+        for name, keys in GOLD_KEYS.items():
+            now = {r[keys[0]]: r for r in expected_tables(spark, folder)[name].collect()}
+            old = before.get(name, {})
+            altered = sum(now[k] != r for k, r in old.items())
+            want[batches[n - 1], name] = (len(now) - len(old), altered, len(old) - altered)
+            before[name] = now
+    got = {(r.batch_id, r.table_name): (r.inserted, r.updated, r.unchanged) for r in runs.incremental_star_refresh(spark, folder).collect()}
+    assert got == want

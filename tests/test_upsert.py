@@ -1,4 +1,4 @@
-"""Guarded and plain upserts, and positions in a total order."""
+"""Guarded and plain upserts, what they rewrite, and positions in a total order."""
 
 import datetime as dt
 
@@ -6,45 +6,75 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators.ordering import with_position
-from shoplake.operators.upsert import DuplicateKeyError, assert_unique_keys, change_counts, merge_state
+from shoplake.plans.keyed import DuplicateKeyError, KeyedTable
+from shoplake.plans.lake import Lake
 
-T1 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-T2 = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+T1 = dt.datetime(2026, 1, 1)
+T2 = dt.datetime(2026, 1, 2)
 SCHEMA = "k int, ts timestamp, v string, batch_id string"
 
 
-def rows(df):
-    return sorted((r.k, r.v, r.batch_id, r.created_timestamp, r.updated_timestamp) for r in df.collect())
+def table(spark, keys=("k", "ts"), **options) -> KeyedTable:
+    return KeyedTable(Lake.scratch(spark, "test-upsert", buckets=8), "silver", "t", keys, **options)
+
+
+def rows(t: KeyedTable) -> dict:
+    return {r.k: (r.v, r.batch_id, r.created_timestamp, r.updated_timestamp) for r in t.read().collect()}
+
+
+def changed(t: KeyedTable, batch: str) -> dict:
+    return {r.k: r.inserted for r in t.changes(batch).collect()}
 
 
 def test_guard_keeps_newer_batch(spark):
-    first = spark.createDataFrame([(1, None, "a", "20260102000000"), (2, None, "b", "20260101000000")], SCHEMA)
-    state = merge_state(None, first, ["k", "ts"], T1)
+    t = table(spark, guarded=True, nullable=True)
+    assert t.read() is None
+    t.upsert(spark.createDataFrame([(1, None, "a", "20260102000000"), (2, None, "b", "20260101000000")], SCHEMA), T1, "20260102000000")
     older = spark.createDataFrame([(1, None, "stale", "20260101000000"), (3, None, "new", "20260101000000")], SCHEMA)
-    nxt = merge_state(state, older, ["k", "ts"], T2)
-    got = {r.k: (r.v, r.created_timestamp, r.updated_timestamp) for r in nxt.collect()}
-    assert got[1][0] == "a"
-    assert got[2][0] == "b"
-    assert got[3][0] == "new" and got[3][1] == got[3][2]
-    counts = change_counts(state, older, ["k", "ts"]).first()
-    assert (counts.inserted, counts.updated, counts.ignored) == (1, 0, 1)
+    t.upsert(older, T2, "20260101000000")
+    got = rows(t)
+    assert got[1][0] == "a" and got[2][0] == "b" and got[3] == ("new", "20260101000000", T2, T2)
+    assert changed(t, "20260102000000") == {1: True, 2: True} and changed(t, "20260101000000") == {3: True}
 
 
 def test_replay_changes_nothing_and_null_keys_match(spark):
+    t = table(spark, guarded=True, nullable=True)
     first = spark.createDataFrame([(1, None, "a", "20260101000000")], SCHEMA)
-    state = merge_state(None, first, ["k", "ts"], T1).checkpoint(eager=True)
-    again = merge_state(state, first, ["k", "ts"], T2)
-    assert rows(again) == rows(state)
-    changed = spark.createDataFrame([(1, None, "b", "20260101000000")], SCHEMA)
-    after = merge_state(state, changed, ["k", "ts"], T2).first()
-    assert after.v == "b" and after.created_timestamp < after.updated_timestamp
+    t.upsert(first, T1, "20260101000000")
+    before = rows(t)
+    t.upsert(first, T2, "20260101000000")
+    assert rows(t) == before
+    # A newer batch with the same values moves the guard, which is no alteration of the row.
+    t.upsert(first.withColumn("batch_id", F.lit("20260102000000")), T2, "20260102000000")
+    assert rows(t)[1][1] == "20260102000000" and changed(t, "20260102000000") == {}
+    t.upsert(first.withColumn("v", F.lit("b")).withColumn("batch_id", F.lit("20260103000000")), T2, "20260103000000")
+    assert rows(t)[1] == ("b", "20260103000000", T1, T2) and changed(t, "20260103000000") == {1: False}
 
 
 def test_plain_upsert_last_write_wins(spark):
-    first = spark.createDataFrame([(1, None, "a", "20260102000000")], SCHEMA)
-    state = merge_state(None, first, ["k"], T1, version_col=None)
-    older = spark.createDataFrame([(1, None, "b", "20260101000000")], SCHEMA)
-    assert merge_state(state, older, ["k"], T2, version_col=None).first().v == "b"
+    t = table(spark, ["k"])
+    t.upsert(spark.createDataFrame([(1, None, "a", "20260102000000")], SCHEMA), T1, "1")
+    t.upsert(spark.createDataFrame([(1, None, "b", "20260101000000")], SCHEMA), T2, "2")
+    assert rows(t)[1][0] == "b"
+
+
+def test_only_parts_with_changes_are_rewritten(spark):
+    t = table(spark, ["k"])
+    many = spark.range(400).selectExpr("cast(id as int) as k", "cast(null as timestamp) as ts", "'a' as v", "'1' as batch_id")
+    t.upsert(many, T1, "1")
+    files = lambda: set(spark.read.parquet(t.path).select("_metadata.file_path").distinct().toPandas().file_path)
+    before = files()
+    t.upsert(many.withColumn("v", F.when(F.col("k") == 7, "b").otherwise(F.col("v"))), T2, "2")
+    assert t.read().count() == 400 and t.read().where("v = 'b'").count() == 1
+    assert len(before) >= 8 and len(before - files()) == 1
+
+
+def test_a_table_may_start_empty(spark):
+    t = table(spark, ["k"])
+    t.upsert(spark.createDataFrame([], SCHEMA), T1, "1")
+    assert t.read().count() == 0 and changed(t, "1") == {}
+    t.upsert(spark.createDataFrame([(1, None, "a", "1")], SCHEMA), T2, "2")
+    assert t.read().count() == 1
 
 
 def test_positions_are_dense_and_ordered(spark):
@@ -58,10 +88,12 @@ def test_positions_are_dense_and_ordered(spark):
 
 
 def test_repeated_keys_are_refused(spark):
+    t = table(spark, nullable=True)
     dup = spark.createDataFrame([(1, None, "a", "20260101000000"), (1, None, "b", "20260101000000")], SCHEMA)
     with pytest.raises(DuplicateKeyError):
-        assert_unique_keys(dup, ["k", "ts"])
-    assert_unique_keys(dup.limit(1), ["k", "ts"])
+        t.upsert(dup, T1, "1")
+    assert t.read().count() == 0
+    t.upsert(dup.limit(1), T1, "2")
 
 
 def test_positions_on_empty_input(spark):
