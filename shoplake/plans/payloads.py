@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NullType, StructField, StructType
 
 from shoplake.functions.batch import is_valid_batch_id
 from shoplake.plans.lake import Lake
@@ -19,7 +21,7 @@ LANDING_CLOCK = dt.datetime(2026, 3, 10, 2, 0, 0, tzinfo=dt.timezone.utc)
 
 
 class NewFieldsError(RuntimeError):
-    """A batch brings top-level fields the landed table has never had."""
+    """A batch brings fields, at any depth, that the landed table has never had."""
 
 
 class BodyTooLargeError(RuntimeError):
@@ -46,10 +48,15 @@ def infer_payload_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return payloads.infer_paths(recs, ["dataset", "batch_id"])
 
 
-def batch_types(records: DataFrame) -> dict[str, str]:
-    """Spark DDL type of the records of each batch (one short string per batch)."""
+def batch_schemas(records: DataFrame) -> dict[str, str]:
+    """The merged schema of each batch's records, as Spark writes it (one short text per batch)."""
     merged = records.groupBy("batch_id").agg(F.schema_of_variant_agg("record").alias("_s"))
-    return {r.batch_id: payloads.spark_type_of(r._s) for r in merged.collect()}
+    return {r.batch_id: r._s for r in merged.collect()}
+
+
+def batch_types(records: DataFrame) -> dict[str, str]:
+    """Spark DDL type of the records of each batch."""
+    return {batch: payloads.spark_type_of(schema) for batch, schema in batch_schemas(records).items()}
 
 
 def conformed(records: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -74,15 +81,6 @@ def conform_payload_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("response_id", "position", "batch_id", "dataset", F.col("conformed").alias("record"))
 
 
-def top_level_fields(records: DataFrame) -> dict[str, set[str]]:
-    """Top-level field names seen in each batch's object records (a short list per batch)."""
-    keys = records.select(
-        "batch_id", F.explode(F.map_keys(F.try_variant_get(F.col("record"), "$", "map<string,variant>"))).alias("_f")
-    )
-    per_batch = keys.groupBy("batch_id").agg(F.collect_set("_f").alias("_fields"))
-    return {r.batch_id: set(r._fields) for r in per_batch.collect()}
-
-
 def refuse_too_large(parsed: DataFrame) -> None:
     """Fail if a usable response is too large to parse, naming up to ten of them."""
     lost = parsed.where("_too_large and http_status = 200").select("response_id").limit(10).collect()
@@ -90,6 +88,15 @@ def refuse_too_large(parsed: DataFrame) -> None:
         raise BodyTooLargeError(f"responses {sorted(r.response_id for r in lost)} are too large to parse; request them in pages")
 
 
+@dataclass
+class Outcome:
+    """What became of a batch: landed, or refused for the new fields."""
+
+    batch_id: str
+    records: int
+    new_fields: list[str]
+
+
 def land_payloads(
     spark: SparkSession,
     lake: Lake,
@@ -98,16 +105,19 @@ def land_payloads(
     batch_ids: list[str] | None = None,
     on_new_fields: str = "fail",
     clock: dt.datetime = LANDING_CLOCK,
-) -> list[str]:
-    """Land the records of each batch of one dataset into ``bronze/<dataset>_records``.
+) -> list[Outcome]:
+    """Land the records of each batch of one dataset, typed and nested, into ``bronze/<dataset>_records``.
 
     Malformed batch ids are quarantined. Bodies are parsed once for all
     batches; each batch is typed on its own records and replaces its own
-    partition. ``bronze/<dataset>_landings`` counts each batch's responses,
-    those skipped included, and ``bronze/<dataset>_fields`` keeps its top-level
-    fields. When a batch brings fields that the stored table has never had,
-    ``on_new_fields="fail"`` raises with their names and lands nothing;
-    ``"evolve"`` lands them. A body too large to parse fails the landing.
+    partition, see :func:`read_records` for reading them as one table.
+    ``bronze/<dataset>_landings`` counts each batch's responses, those skipped
+    included, ``bronze/<dataset>_fields`` keeps its fields at every depth and
+    ``bronze/<dataset>_types`` its type. Batches are taken in the order in which
+    they were fetched. When one brings fields that no landed batch had,
+    ``on_new_fields="fail"`` raises with their names and lands nothing,
+    ``"refuse"`` leaves out that batch alone, and ``"evolve"`` lands it. A body
+    too large to parse fails the landing.
     """
     checkpoint_root(spark)
     of_dataset = all_responses.where(F.col("dataset") == dataset)
@@ -118,49 +128,79 @@ def land_payloads(
     parsed = payloads.parse(valid).checkpoint()
     refuse_too_large(parsed)
     recs = payloads.records(parsed)
-    types, fields = batch_types(recs), top_level_fields(recs)
-    counts = payloads.audit(parsed)
-    landed = sorted(r.batch_id for r in counts.select("batch_id").collect()) if batch_ids is None else batch_ids
-    stored = lake.bronze(f"{dataset}_fields", StructType().add("field", "string"))
-    known = {r.field for r in stored.select("field").distinct().collect()}
+    schemas, counts = batch_schemas(recs), payloads.audit(parsed)
+    fields = {r.batch_id: r.paths for r in payloads.field_paths(recs.select("batch_id", "record"), ["batch_id"]).groupBy("batch_id").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()}
+    fetched = parsed.groupBy("batch_id").agg(F.max("fetched_at").alias("at")).join(counts.select("batch_id", "records"), "batch_id")
+    order = {r.batch_id: r.records for r in fetched.orderBy("at", "batch_id").collect()}
+
+    stored = lake.bronze(f"{dataset}_fields", StructType.fromDDL("field string"))
+    known, outcomes = {r.field for r in stored.select("field").distinct().collect()}, []
+    for batch_id in [*order, *(b for b in batch_ids or () if b not in order)]:
+        own = fields.get(batch_id, [])
+        new = [f for f in own if f not in known] if known and on_new_fields != "evolve" else []
+        if new and on_new_fields == "fail":
+            raise NewFieldsError(f"batch {batch_id} of {dataset} brings new fields {new}; the table has {sorted(known)}")
+        outcomes.append(Outcome(batch_id, order.get(batch_id, 0), new))
+        known.update(own if not new else [])
+
+    landed = [o.batch_id for o in outcomes if not o.new_fields]
+    lineage = [
+        "response_id", "position", payloads.record_id(F.col("record")).alias("record_id"), F.lit(clock).cast("timestamp").alias("ingestion_timestamp"),
+        F.col("request_url").alias("source_api"), F.lit(dataset).alias("dataset_name"), "batch_id",
+    ]
+    for schema in sorted({schemas[b] for b in landed if b in schemas}):
+        alike = [b for b in landed if schemas.get(b) == schema]
+        typed = payloads.conform(F.col("record"), payloads.spark_type_of(schema)).alias("record")
+        lake.land_batches(recs.where(F.col("batch_id").isin(alike)).select(*lineage, typed).hint("rebalance", "batch_id"), f"{dataset}_records")
     for batch_id in landed:
-        new = fields.get(batch_id, set()) - known
-        if known and new and on_new_fields == "fail":
-            raise NewFieldsError(f"batch {batch_id} of {dataset} brings new fields {sorted(new)}; the table has {sorted(known)}")
-        known |= new
-    out = conformed(recs, types).select(
-        "batch_id",
-        "response_id",
-        "position",
-        payloads.record_id(F.col("record")).alias("record_id"),
-        F.col("conformed").alias("record"),
-        F.lit(clock).cast("timestamp").alias("ingestion_timestamp"),
-        F.col("request_url").alias("source_api"),
-        F.lit(dataset).alias("dataset_name"),
-    )
-    lake.land_batches(out.hint("rebalance", "batch_id"), f"{dataset}_records")
-    for batch_id in sorted(set(landed) - set(types)):
-        lake.replace_batch(out.where(F.lit(False)), f"{dataset}_records", batch_id)
-    seen = [(b, f) for b in landed for f in sorted(fields.get(b, ()))]
-    lake.land_batches(spark.createDataFrame(seen, "batch_id string, field string"), f"{dataset}_fields")
-    lake.land_batches(counts, f"{dataset}_landings")
-    return landed
-
-
-RECORD_TABLE_SCHEMA = (
-    "response_id bigint, position int, record_id bigint, record string, ingestion_timestamp timestamp, "
-    "source_api string, dataset_name string, batch_id string"
+        if batch_id not in schemas:
+            lake.replace_batch(spark.createDataFrame([], RECORD_LINEAGE), f"{dataset}_records", batch_id)
+    rows = [(b, f) for b in landed for f in fields.get(b, ())]
+    lake.land_batches(spark.createDataFrame(rows, "batch_id string, field string"), f"{dataset}_fields")
+    types = [(b, payloads.known_type_of(schemas.get(b, "VOID"))) for b in landed]
+    lake.land_batches(spark.createDataFrame(types, "batch_id string, type string"), f"{dataset}_types")
+    lake.land_batches(counts.where(F.col("batch_id").isin(landed)), f"{dataset}_landings")
+    return outcomes
+
+
+RECORD_LINEAGE = (
+    "response_id bigint, position int, record_id bigint, ingestion_timestamp timestamp, source_api string, dataset_name string, batch_id string"
 )
 
 
+def read_records(lake: Lake, dataset: str) -> DataFrame:
+    """All landed records of a dataset with their lineage; ``record`` has every field that any batch had, at any depth.
+
+    Fields that a batch didn't have are null in its records.
+    """
+    types = {r.batch_id: DataType.fromDDL(r.type) for r in lake.bronze(f"{dataset}_types", StructType.fromDDL("type string")).collect()}
+    want = payloads.storable(reduce(payloads.merged_type, types.values(), NullType()))
+    lineage = StructType.fromDDL(RECORD_LINEAGE)
+    out = lake.spark.createDataFrame([], StructType([*lineage, StructField("record", want)]))
+    for have in {t.json(): t for t in types.values()}.values():
+        alike = [b for b, t in types.items() if t == have]
+        table = lake.bronze(f"{dataset}_records", StructType([*lineage, StructField("record", payloads.storable(have))]))
+        rows = table.where(F.col("batch_id").isin(alike))
+        out = out.unionByName(rows.withColumn("record", payloads.widened(F.col("record"), have, want)))
+    return out
+
+
 def ingest(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     lake = Lake.scratch(spark, f"ingest-{dataset}")
     all_responses = responses(spark, source_dir)
     landed = land_payloads(spark, lake, all_responses, dataset, on_new_fields="evolve")
     if landed:
-        land_payloads(spark, lake, all_responses, dataset, batch_ids=[landed[0]], on_new_fields="evolve")
-    table = lake.bronze(f"{dataset}_records", spark.createDataFrame([], RECORD_TABLE_SCHEMA).schema)
-    return table.select("batch_id", "response_id", "position", "record_id", "source_api", "dataset_name")
+        land_payloads(spark, lake, all_responses, dataset, batch_ids=[landed[0].batch_id], on_new_fields="evolve")
+    return read_records(lake, dataset).select("batch_id", "response_id", "position", "record_id", "source_api", "dataset_name")
+
+
+def strict_payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every dataset's batches, refusing those with fields that the stored table lacks; one row says what became of each."""
+    lake, rows = Lake.scratch(spark, "strict-landing"), []
+    for dataset in payloads.ENVELOPE_KEYS:
+        outcomes = land_payloads(spark, lake, responses(spark, source_dir), dataset, on_new_fields="refuse")
+        rows += [(dataset, o.batch_id, "refused" if o.new_fields else "landed", o.records, o.new_fields) for o in outcomes if o.records]
+    return spark.createDataFrame(rows, "dataset string, batch_id string, outcome string, records bigint, new_fields array<string>")
 
 
 def ingest_product_payloads(spark: SparkSession, source_dir: str) -> DataFrame:

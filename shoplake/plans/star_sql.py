@@ -30,6 +30,16 @@ def rd(x: str) -> str:
     return f"CAST(round({x}, 2) AS DOUBLE)"
 
 
+def millionths(x: str) -> str:
+    """A decimal of six places as a whole number of millionths."""
+    return f"CAST(replace(CAST({x} AS VARCHAR), '.', '') AS HUGEINT)"
+
+
+def ratio(n: str, d: str) -> str:
+    """Divide whole numbers and round half up to two places, exactly; null for a divisor of 0."""
+    return f"sign({n}) * sign({d}) * ((200 * abs({n}) + abs({d})) // NULLIF(2 * abs({d}), 0)) / 100.0"
+
+
 VALID = "regexp_full_match(batch_id, '[0-9]{14}')"
 
 ISO_INSTANT = (
@@ -192,8 +202,8 @@ SELECT category_slug, category_name, count(DISTINCT cart_id) AS carts,
   CAST(sum(quantity) AS BIGINT) AS units_sold,
   {rd(dsum('line_gross_amount'))} AS gross_revenue, {rd(dsum('line_discount_amount'))} AS discount_amount,
   {rd(dsum('line_net_amount'))} AS net_revenue, {rd(dsum('gross_margin_proxy'))} AS gross_margin_proxy,
-  {rd(dsum('line_net_amount') + ' / NULLIF(count(DISTINCT cart_id), 0)')} AS revenue_per_cart,
-  {rd(dsum('line_discount_amount') + ' * 100 / NULLIF(' + dsum('line_gross_amount') + ', 0)')} AS effective_discount_pct
+  {ratio(millionths(dsum('line_net_amount')), '(1000000 * count(DISTINCT cart_id))')} AS revenue_per_cart,
+  {ratio('(100 * ' + millionths(dsum('line_discount_amount')) + ')', millionths(dsum('line_gross_amount')))} AS effective_discount_pct
 FROM ({FACT_SALES_SQL}) GROUP BY category_slug, category_name
 """
 
@@ -207,7 +217,7 @@ SELECT c.customer_id, c.customer_name, c.gender, c.age_group, c.city, c.state, c
   coalesce(s.carts, 0) AS carts, coalesce(s.products, 0) AS distinct_products,
   coalesce(s.units, 0) AS units_purchased, coalesce({rd('s.net')}, 0.0) AS net_revenue,
   coalesce({rd('s.discount')}, 0.0) AS discount_amount,
-  coalesce({rd('s.net / NULLIF(s.carts, 0)')}, 0.0) AS avg_order_value,
+  coalesce({ratio(millionths('s.net'), '(1000000 * s.carts)')}, 0.0) AS avg_order_value,
   CASE WHEN coalesce({rd('s.net')}, 0) >= 3000 THEN 'VIP' WHEN coalesce({rd('s.net')}, 0) >= 1000 THEN 'GROWTH'
        WHEN coalesce({rd('s.net')}, 0) > 0 THEN 'STANDARD' ELSE 'NO_PURCHASE' END AS customer_value_segment
 FROM ({DIM_CUSTOMERS_SQL}) c LEFT JOIN s ON c.customer_id = s.customer_id
