@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, NullType, StructField, StructType
 
 from shoplake.functions.batch import is_valid_batch_id
 from shoplake.plans.lake import Lake
+from shoplake.plans.pipeline import run_concurrently
 from shoplake.session import checkpoint_root
 from shoplake.sources import payloads
 from shoplake.sources.feeds import read_table
@@ -196,10 +197,10 @@ def ingest(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
 
 def strict_payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every dataset's batches, refusing those with fields that the stored table lacks; one row says what became of each."""
-    lake, rows = Lake.scratch(spark, "strict-landing"), []
-    for dataset in payloads.ENVELOPE_KEYS:
-        outcomes = land_payloads(spark, lake, responses(spark, source_dir), dataset, on_new_fields="refuse")
-        rows += [(dataset, o.batch_id, "refused" if o.new_fields else "landed", o.records, o.new_fields) for o in outcomes if o.records]
+    lake, all_responses = Lake.scratch(spark, "strict-landing"), responses(spark, source_dir)
+    datasets = list(payloads.ENVELOPE_KEYS)
+    outcomes = run_concurrently([lambda d=d: land_payloads(spark, lake, all_responses, d, on_new_fields="refuse") for d in datasets])
+    rows = [(d, o.batch_id, "refused" if o.new_fields else "landed", o.records, o.new_fields) for d, of in zip(datasets, outcomes) for o in of if o.records]
     return spark.createDataFrame(rows, "dataset string, batch_id string, outcome string, records bigint, new_fields array<string>")
 
 

@@ -227,16 +227,9 @@ def streaming_payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch.where(~is_valid_batch_id("batch_id")), lake, "quarantine", epoch)
         usable = payloads.parse(batch.where(is_valid_batch_id("batch_id") & (F.col("http_status") == 200)))
-        records = usable.select(
+        records = payloads.records(usable).select(
             "response_id",
-            "dataset",
-            "batch_id",
-            "request_url",
-            "fetched_at",
-            F.posexplode(payloads.record_array(F.col("_v"), F.col("dataset"))).alias("position", "record"),
-        ).select(
-            "response_id",
-            F.col("position").cast("int").alias("position"),
+            "position",
             F.to_json("record").alias("record"),
             F.col("fetched_at").alias("ingestion_timestamp"),
             F.col("request_url").alias("source_api"),

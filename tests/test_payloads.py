@@ -40,6 +40,20 @@ def test_dataset_key_is_used(spark):
     assert [(r.position, r.record_id, r.record_keys) for r in rows] == [(0, 1, 1)]
 
 
+BODIES = ['[{"id":1,"t":"a]},{\\\\"},{"id":2,"l":[{"x":[]},{}]} , 7,{"id":3}, "x,y",null,{"id":4}]', ' {"total":9,"o":{"users":[{"id":9}]},"users" : [{"id":1},{"id":2,"users":[1,2]},{"id":3}],"z":[5,6]}', '{"id":5,"l":[1,2,3,4,5]}', '{"users":[]}', "[]", '[{"id":1},{"id":2},{"id"', "null"]
+
+
+def test_large_bodies_are_cut_between_records(spark, monkeypatch):
+    """Cut after every record, nothing is lost, added or moved; the bodies are made up."""
+    df = responses(spark, BODIES)
+    outcome = lambda: (sorted(map(str, payloads.unwrap(df).select("response_id", "position", F.to_json("record")).collect())), payloads.fetch_audit(df).collect())
+    want = outcome()
+    assert len(want[0]) == 11
+    monkeypatch.setattr(payloads, "LARGE_BODY", 3)
+    assert outcome() == want
+    assert [n for n, _ in payloads.cut(BODIES[1].encode(), "users", 3)] == [0, 1, 2]
+
+
 def test_redelivered_response_counts_once(spark):
     df = responses(spark, ['[{"id":1},{"id":"2"}]'])
     twice = df.unionByName(df)
