@@ -11,8 +11,9 @@ def _c(col):
 def title_case(x) -> Column:
     """Upper-case each white-space-separated word's first letter, lower-case the rest, keep spacing."""
     c = _c(x)
-    parts = F.regexp_extract_all(c, F.lit(r"(\s+|\S+)"), F.lit(1))
-    return F.when(c.rlike(r"[\t-\r]"), F.array_join(F.transform(parts, F.initcap), "")).otherwise(F.initcap(c))
+    # initcap only knows spaces as gaps, so other white space gets one for the while.
+    spaced = F.regexp_replace(c, r"([\t-\r])", "$1 ")
+    return F.when(c.rlike(r"[\t-\r]"), F.regexp_replace(F.initcap(spaced), r"([\t-\r]) ", "$1")).otherwise(F.initcap(c))
 
 
 def blank_to_default(x, default: str = "other") -> Column:
