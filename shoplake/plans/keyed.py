@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.plans.lake import Lake
 
@@ -37,6 +38,38 @@ def same_key(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]
     return reduce(lambda a, b: a & b, [left[x].eqNullSafe(right[y]) if nullable else left[x] == right[y] for x, y in pairs])
 
 
+def matching(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows that have a partner in ``others`` (with ``left_anti``, that have none), nulls being equal."""
+    keys = others.select(*[F.col(c).alias(f"other_{c}") for c in on])
+    return rows.join(keys, same_key(rows, keys, [(c, f"other_{c}") for c in on], nullable=True), how)
+
+
+def correct(lake: Lake, path: str, by: Sequence[str], wrong: Callable[[DataFrame], DataFrame], right: Callable[[DataFrame], DataFrame]) -> int:
+    """Correct stored rows in place; returns how many were ``wrong``.
+
+    The table at ``path`` is partitioned by the columns ``by``, of which the last
+    tells all partitions apart. Those that hold wrong rows are replaced by what
+    ``right`` makes of their rows; the others keep their files.
+    """
+    if not lake.exists(path):
+        return 0
+    read = lake.spark.read
+    fields = read.parquet(path).schema.fields
+    stored = read.schema(StructType([StructField(f.name, StringType() if f.name in by else f.dataType) for f in fields])).parquet(path)
+    found = wrong(stored).groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()
+    if not found:
+        return 0
+    rows = right(stored.where(F.col(by[-1]).isin([r[by[-1]] for r in found])))
+    filled = {r[0] for r in rows.select(by[-1]).distinct().collect()}
+    rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    # Dynamic overwrite leaves partitions alone that get no rows.
+    nothing = lake.spark.createDataFrame([], stored.drop(*by).schema)
+    for r in found:
+        if r[by[-1]] not in filled:
+            nothing.write.mode("overwrite").parquet("/".join([path, *[f"{c}={r[c]}" for c in by]]))
+    return sum(r.n for r in found)
+
+
 class KeyedTable:
     """One row per key; ``guarded`` tables never let a row of an older ``batch_id`` replace a newer one."""
 
@@ -55,33 +88,42 @@ class KeyedTable:
 
     def changes(self, batch_id: str) -> DataFrame:
         """(keys, inserted) of the rows that the batch added or altered, over all its runs."""
-        rows = self.lake.spark.read.parquet(f"{self.change_path}/batch_id={batch_id}").where("inserted or altered")
+        path = f"{self.change_path}/applied={batch_id}"
+        if not self.lake.exists(path):
+            return self.read().where("false").select(*self.keys, F.lit(True).alias("inserted"))
+        rows = self.lake.spark.read.parquet(path).where("inserted or altered")
         return rows.groupBy(*self.keys).agg(F.max("inserted").alias("inserted"))
 
-    def upsert(self, source: DataFrame, clock: dt.datetime, batch_id: str) -> None:
-        """Take in ``source``, which holds each key once.
+    def upsert(self, source: DataFrame, clock: dt.datetime, batch_id: str, guarded: bool | None = None) -> DataFrame:
+        """Take in ``source``, which holds each key once; returns the rows that were stored.
 
         Rows equal to the stored ones are left alone and keep their timestamps;
-        a newer batch id alone is stored, but is no alteration.
+        a newer batch id alone is stored, but is no alteration. ``guarded=False``
+        lets rows of older batches come back.
         """
         if not self.lake.exists(self.path):
             # A part without rows holds the columns, also for a table that starts empty.
             now = F.lit(clock).cast("timestamp")
             source.limit(0).select("*", *[now.alias(c) for c in AUDIT]).write.mode("overwrite").parquet(f"{self.path}/part=-1")
-        run = f"{self.change_path}/batch_id={batch_id}/run={uuid.uuid4().hex}"
-        self._differing(source, clock).write.parquet(run)
+        run = f"{self.change_path}/applied={batch_id}/run={uuid.uuid4().hex}"
+        self._differing(source, clock, self.guarded if guarded is None else guarded).write.parquet(run)
         changed = self.lake.spark.read.parquet(run)
         parts = changed.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*self.keys)).alias("keys")).collect()
         if any(r.n > r.keys for r in parts):
             raise DuplicateKeyError(f"rows to upsert into {self.path} repeat a key; deduplicate them first")
         if not parts:
-            return
+            return changed
         stored = self._stored().where(F.col("part").isin([r.part for r in parts]))
         kept = stored.join(changed, same_key(stored, changed, [(k, k) for k in self.keys], self.nullable), "left_anti")
         rows = kept.unionByName(changed.select(*stored.columns))
         rows.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)
+        return changed
+
+    def keep(self, wanted: Callable[[DataFrame], DataFrame], unwanted: Callable[[DataFrame], DataFrame]) -> int:
+        """Take the ``unwanted`` rows out and keep the ``wanted`` ones; returns how many went."""
+        return correct(self.lake, self.path, ["part"], unwanted, wanted)
 
-    def _differing(self, source: DataFrame, clock: dt.datetime) -> DataFrame:
+    def _differing(self, source: DataFrame, clock: dt.datetime, guarded: bool) -> DataFrame:
         """The rows of ``source`` to store, with timestamps, ``part``, ``inserted`` and ``altered``."""
         now = F.lit(clock).cast("timestamp")
         values = [c for c in source.columns if c not in self.keys]
@@ -91,7 +133,7 @@ class KeyedTable:
         both = new.join(old, same_key(new, old, [(k, f"old_{k}") for k in [*self.keys, "part"]], self.nullable), "left")
         inserted = F.col("old_part").isNull()
         differs = lambda columns: reduce(lambda a, c: a | ~F.col(c).eqNullSafe(F.col(f"old_{c}")), columns, F.lit(False))
-        newer = F.col("batch_id") >= F.col("old_batch_id") if self.guarded else F.lit(True)
+        newer = F.col("batch_id") >= F.col("old_batch_id") if guarded else F.lit(True)
         return both.where(inserted | newer & differs(values)).select(
             *source.columns, F.coalesce("old_created_timestamp", now).alias(AUDIT[0]), now.alias(AUDIT[1]), "part",
             inserted.alias("inserted"), (~inserted & differs([c for c in values if c != "batch_id"])).alias("altered"),

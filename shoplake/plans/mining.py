@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import approx, baskets, history, identity, models
+from shoplake.plans.lake import Lake
 from shoplake.plans.star import Star
 from shoplake.sources.feeds import Feeds
 
@@ -29,6 +30,20 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity.clusters(Feeds(spark, source_dir).users)
 
 
+def merge_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge customer records of one person; the survivor owns all of that person's carts and sales.
+
+    Writes ``customer_merges``, which maps every id to the surviving one, and the
+    carts and sales under surviving ids.
+    """
+    s = Star(spark, source_dir)
+    lake = Lake.scratch(spark, "merge")
+    members = lake.overwrite("control", "customer_merges", identity.clusters(s.feeds.users))
+    lake.overwrite("gold", "dim_carts", identity.with_surviving_owner(s.dim_carts, members))
+    sales = lake.overwrite("gold", "fact_sales", identity.with_surviving_owner(s.fact_sales, members))
+    return identity.merged_customers(members, s.silver_customers, sales)
+
+
 def approx_distinct_customers_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buyers per category."""
     return approx.distinct_customers_estimate(Star(spark, source_dir).fact_sales)

@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from shoplake.operators import extract, refine, star
 from shoplake.operators.latest import latest_per_key
 from shoplake.operators.ledger import OPEN, next_batch
+from shoplake.plans.erasure import admitted
 from shoplake.plans.keyed import KeyedTable, touched
 from shoplake.plans.lake import Lake
 from shoplake.plans.star import SNAPSHOT_DATE, Star
@@ -120,7 +121,7 @@ class Pipeline:
 
     def quarantine_invalid(self) -> None:
         run_concurrently(
-            [lambda d=d: self.lake.quarantine(invalid_rows(self.feeds.raw(d)), d) for d in FEEDS]
+            [lambda d=d: self.lake.quarantine(admitted(self.lake, d, invalid_rows(self.feeds.raw(d))), d) for d in FEEDS]
         )
 
     # -- stages ---------------------------------------------------------------
@@ -134,7 +135,7 @@ class Pipeline:
         return self.feeds.raw(dataset).schema
 
     def land(self, batch_id: str) -> None:
-        rows = self.incoming(batch_id)
+        rows = {d: admitted(self.lake, d, df) for d, df in self.incoming(batch_id).items()}
         run_concurrently([lambda d=d, df=df: self.lake.replace_batch(df, d, batch_id) for d, df in rows.items()])
         run_concurrently(
             [
@@ -164,8 +165,8 @@ class Pipeline:
     def gold(self, table: str) -> DataFrame:
         return _rows(self.gold_tables[table])
 
-    def build_dimensions(self, batch_id: str, clock: dt.datetime) -> None:
-        """Bring the dimensions up to date with what the batch changed in the refined tables."""
+    def build_dimensions(self, batch_id: str, clock: dt.datetime) -> dict[str, DataFrame]:
+        """Bring the dimensions up to date with what the batch changed in the refined tables; returns the rows stored."""
         changed = lambda table: (self.silver_tables[table].changes(batch_id), SILVER[table][2])
         products = touched(self.silver("products"), changed("products"), changed("product_categories"))
         dims = {
@@ -173,10 +174,11 @@ class Pipeline:
             "dim_customers": star.dim_customers(touched(self.silver("customers"), changed("customers"))),
             "dim_carts": star.dim_carts(touched(self.silver("carts"), changed("carts"))),
         }
-        run_concurrently([lambda t=t, df=df: self.gold_tables[t].upsert(df, clock, batch_id) for t, df in dims.items()])
+        stored = run_concurrently([lambda t=t, df=df: self.gold_tables[t].upsert(df, clock, batch_id) for t, df in dims.items()])
+        return dict(zip(dims, stored))
 
-    def build_facts(self, batch_id: str, clock: dt.datetime) -> None:
-        """Bring the facts up to date: changed lines and reviews, and those of changed products and carts."""
+    def build_facts(self, batch_id: str, clock: dt.datetime) -> dict[str, DataFrame]:
+        """Bring the facts up to date: changed lines and reviews, and those of changed products and carts; returns the rows stored."""
         changed = lambda table: (self.silver_tables[table].changes(batch_id), SILVER[table][2])
         changed_dim = lambda table: (self.gold_tables[table].changes(batch_id), GOLD_KEYS[table])
         products = self.gold("dim_products")
@@ -188,7 +190,7 @@ class Pipeline:
         }
         tasks = [lambda t=t, df=df: self.gold_tables[t].upsert(df, clock, batch_id) for t, df in facts.items()]
         tasks.append(lambda: self.inventory_status.upsert(star.ref_inventory_status(self.spark), clock, batch_id))
-        run_concurrently(tasks)
+        return dict(zip(facts, run_concurrently(tasks)))
 
     def count_changes(self, batch_id: str) -> None:
         """Keep how many rows of each star table the batch added, altered and left as they were."""
