@@ -73,6 +73,12 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
         spark.conf.set(key, value)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder and not a single file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def input_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``, from the file system's own summary."""
     jvm = spark.sparkContext._jvm

@@ -1,71 +1,70 @@
 """Streaming jobs.
 
-Each job reads a table as a file stream. Keyed state lives in Spark's state
-store: the current row per key is a streaming ``min`` over an ordering struct
-(update mode emits only the keys a micro-batch changed), and redelivered rows
-are dropped by ``dropDuplicates`` on their identity. ``foreachBatch`` writes
-each micro-batch's output under its own epoch folder, replacing it whole if
-Spark replays the epoch after a failure, so nothing is counted twice. Progress
-and state are checkpointed; a restart resumes from the first file not yet
-committed.
-
-To show a restart on tables that are given whole, the jobs land the table into
-a folder in two phases of several files, run the stream until the first phase
-is consumed, stop it, land the second phase and restart from the checkpoint.
+Each job follows the folder of a table as a file stream and keeps a result
+current. One run takes in all files that have arrived and ends; called again
+with the same lake, say on a schedule, a job goes on with what came since. The
+lake holds its progress and state, so it also goes on after a stop.
+
+Redelivered rows are dropped on their identity, which Spark's state store keeps
+where no table does. ``foreachBatch`` writes each micro-batch's output under its
+own epoch folder, replacing it whole if Spark replays the epoch after a failure,
+or upserts it, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from shoplake.functions import parse_iso_instant, round2, utc_date
 from shoplake.functions.batch import is_valid_batch_id
 from shoplake.functions.keys import row_fingerprint
-from shoplake.operators.latest import best_row
+from shoplake.operators.latest import best_row, latest_per_key
 from shoplake.operators.refine import PRODUCT_KEY, product_candidates
+from shoplake.plans.keyed import KeyedTable, matching
 from shoplake.plans.lake import Lake
+from shoplake.session import bucket_count, input_bytes, is_folder
 from shoplake.sources import payloads
-from shoplake.sources.feeds import read_table
+from shoplake.sources.feeds import read_table, table_path
 
-FILES_PER_PHASE = 3
+#: Files that one micro-batch takes in, at most.
+FILES_PER_BATCH = 1000
 
 
-def land_in_phases(source: DataFrame, folder: str, phase: int, files: int = FILES_PER_PHASE) -> None:
-    """Append one half of ``source`` (split by a row hash) to ``folder`` as ``files`` files."""
-    half = F.pmod(F.xxhash64(*[F.col(c) for c in source.columns]), F.lit(2)) == (phase - 1)
-    source.where(half).repartition(files).write.mode("append").parquet(folder)
+def table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A table of the source folder as a stream of its files."""
+    reader = spark.readStream.schema(read_table(spark, source_dir, table).schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    path = table_path(source_dir, table)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # Streams read folders; a table kept in a single file is picked from the folder around it.
+    return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(source_dir)
 
 
 def run_stream(
     spark: SparkSession,
-    source: DataFrame,
+    source_dir: str,
+    table: str,
     lake: Lake,
     name: str,
     shape: Callable[[DataFrame], DataFrame],
     handle: Callable[[DataFrame, int], None],
-    output_mode: str = "update",
+    output_mode: str = "append",
 ) -> None:
-    """Stream ``source`` through ``shape`` into ``handle``, in two phases with a restart between."""
-    landing = f"{lake.root}/landing/{name}"
-    checkpoint = f"{lake.root}/checkpoints/{name}"
-    for phase in (1, 2):
-        land_in_phases(source, landing, phase)
-        stream = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        query = (
-            shape(stream)
-            .writeStream.outputMode(output_mode)
-            .foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    """Stream what has arrived in ``table`` since the last run of ``name`` in the lake through ``shape`` into ``handle``."""
+    query = (
+        shape(table_stream(spark, source_dir, table))
+        .writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def write_epoch(df: DataFrame, lake: Lake, table: str, epoch: int, partition_by: list[str] | None = None) -> None:
@@ -103,11 +102,10 @@ def batch_line_totals(rows: DataFrame) -> DataFrame:
     return agg.select("batch_id", "carts", "lines", round2("_net").alias("net_total"), "customers")
 
 
-def streaming_batch_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_batch_line_totals(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Per-batch cart, line and net totals kept current from the cart feed read as a stream."""
-    lake = Lake.scratch(spark, "stream-line-totals")
-    cart_feed = read_table(spark, source_dir, "cart_feed")
-    cols = cart_feed.columns
+    lake = lake or Lake.scratch(spark, "stream-line-totals")
+    cols = read_table(spark, source_dir, "cart_feed").columns
     zero = F.lit(0).cast("decimal(30,6)")
 
     def shape(stream: DataFrame) -> DataFrame:
@@ -139,7 +137,7 @@ def streaming_batch_line_totals(spark: SparkSession, source_dir: str) -> DataFra
         kept = current.where(~F.col("batch_id").isin(touched)) if current is not None else None
         lake.commit("stream", "batch_line_totals", fresh if kept is None else kept.unionByName(fresh))
 
-    run_stream(spark, cart_feed, lake, "cart_feed", shape, handle, output_mode="append")
+    run_stream(spark, source_dir, "cart_feed", lake, "batch_line_totals", shape, handle)
     return lake.read("stream", "batch_line_totals")
 
 
@@ -165,18 +163,17 @@ def review_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def streaming_review_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_review_daily_counts(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Distinct reviews and average rating per UTC review day, from the product feed as a stream.
 
     Copies of a review keep the rating of the greatest batch, ties by the lower rating.
     """
-    lake = Lake.scratch(spark, "stream-review-days")
-    product_feed = read_table(spark, source_dir, "product_feed")
+    lake = lake or Lake.scratch(spark, "stream-review-days")
 
     def handle(changed: DataFrame, epoch: int) -> None:
         write_epoch(changed, lake, "reviews", epoch)
 
-    run_stream(spark, product_feed, lake, "product_feed", lambda s: best_row(review_rows(s), REVIEW_KEY), handle)
+    run_stream(spark, source_dir, "product_feed", lake, "review_daily_counts", lambda s: best_row(review_rows(s), REVIEW_KEY), handle, output_mode="update")
     state = best_row(read_epochs(lake, "reviews", REVIEW_SCHEMA).drop("epoch"), REVIEW_KEY)
     per_day = state.groupBy(utc_date("instant").alias("review_date")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("_avg")
@@ -187,27 +184,26 @@ def streaming_review_daily_counts(spark: SparkSession, source_dir: str) -> DataF
 # -- current products ------------------------------------------------------------------------
 
 
-def streaming_product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current product state kept from the product feed as a stream, with the batch guard.
+def streaming_product_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Current product table kept from the product feed as a stream.
 
-    The state store holds one row per product; each micro-batch emits the
-    products it changed, and an older batch can never displace a newer row
-    because the greatest batch leads the ordering.
+    Each micro-batch is upserted with the batch guard, so rows of an older batch
+    never displace newer ones. Rows with a malformed batch id are quarantined.
     """
-    lake = Lake.scratch(spark, "stream-products")
-    product_feed = read_table(spark, source_dir, "product_feed")
-    schema = product_candidates(product_feed).schema
-
-    def shape(stream: DataFrame) -> DataFrame:
-        return best_row(product_candidates(stream.where(is_valid_batch_id("batch_id"))), PRODUCT_KEY)
+    lake = lake or Lake.scratch(spark, "stream-products", bucket_count(input_bytes(spark, table_path(source_dir, "product_feed"))))
+    table = KeyedTable(lake, "silver", "products", PRODUCT_KEY, guarded=True)
 
-    def handle(changed: DataFrame, epoch: int) -> None:
-        write_epoch(changed, lake, "products", epoch)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.where(~is_valid_batch_id("batch_id")), lake, "product_quarantine", epoch)
+        rows = product_candidates(batch.where(is_valid_batch_id("batch_id")))
+        stored = table.read()
+        if stored is not None:
+            # One feed batch may come in several micro-batches; which of its rows for a product counts doesn't depend on that.
+            rows = rows.unionByName(matching(stored.select(*rows.columns), rows, PRODUCT_KEY))
+        table.upsert(latest_per_key(rows, PRODUCT_KEY), dt.datetime.now(dt.timezone.utc), f"epoch-{epoch}")
 
-    run_stream(spark, product_feed, lake, "product_feed", shape, handle)
-    changes = read_epochs(lake, "products", StructType(schema.fields).add("epoch", IntegerType()))
-    current = best_row(changes.drop("epoch"), PRODUCT_KEY)
-    return current.select("product_id", "stock_quantity", "inventory_risk", "list_price", "batch_id")
+    run_stream(spark, source_dir, "product_feed", lake, "product_upsert", lambda s: s, handle)
+    return table.read().select("product_id", "stock_quantity", "inventory_risk", "list_price", "batch_id")
 
 
 # -- API responses ---------------------------------------------------------------------------
@@ -215,14 +211,13 @@ def streaming_product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 COUNT_SCHEMA = "response_id bigint, dataset string, batch_id string, records bigint, epoch int"
 
 
-def streaming_payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_payload_ingest(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land API responses as they arrive; keep per dataset and batch response and record counts.
 
     A response id is seen once: the state store drops redeliveries, in the same
     or any later micro-batch.
     """
-    lake = Lake.scratch(spark, "stream-payloads")
-    responses = read_table(spark, source_dir, "api_responses")
+    lake = lake or Lake.scratch(spark, "stream-payloads")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch.where(~is_valid_batch_id("batch_id")), lake, "quarantine", epoch)
@@ -245,9 +240,7 @@ def streaming_payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         write_epoch(counts, lake, "responses", epoch)
 
-    run_stream(
-        spark, responses, lake, "api_responses", lambda s: s.dropDuplicates(["response_id"]), handle, output_mode="append"
-    )
+    run_stream(spark, source_dir, "api_responses", lake, "payload_ingest", lambda s: s.dropDuplicates(["response_id"]), handle)
     seen = read_epochs(lake, "responses", COUNT_SCHEMA)
     return seen.groupBy("dataset", "batch_id").agg(
         F.count_distinct("response_id").alias("responses"),
