@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +38,23 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/shoplake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and read it from there, which cuts its lineage.
+
+    Spark deletes the shuffle files of the write as soon as it ends, not when the
+    garbage collector finds them unused, so a job of many steps needs disk for
+    its largest step and not for all of them.
+    """
+    spark, name = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+    return spark.read.parquet(path)
+
+
 def cluster_settings(input_bytes: int, executor_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Spark SQL settings sized for reading ``input_bytes`` on ``executor_cores`` cores in total.
 
