@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import word_arrays
-from shoplake.session import checkpoint_root, scratch_dir
+from shoplake.session import checkpoint_root, scratch_dir, store
 
 #: Lines of fewer words are compared by characters.
 LEAST_WORDS = 8
@@ -249,15 +249,11 @@ def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", edits: in
     checkpoint_root(spark)
     at = scratch_dir(spark, "lines")
 
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{at}/{name}")
-        return spark.read.parquet(f"{at}/{name}")
-
     rows = docs.select(docs[key].cast("long").alias("doc_id"), docs[text].alias("text")).where("doc_id is not null")
-    lines = written(rows.mapInArrow(_found, "doc_id long, line int, key long, parts array<long>"), "found")
-    firsts = written(
+    lines = store(rows.mapInArrow(_found, "doc_id long, line int, key long, parts array<long>"), f"{at}/found")
+    firsts = store(
         lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "parts")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .select("key", "first.*", "n"), "firsts",
+        .select("key", "first.*", "n"), f"{at}/firsts",
     )
     # Equal parts, edges and forms meet once: windows over one exchange find what differs or matches there.
     parts = firsts.where(F.lit(edits > 0)).select("key", F.explode("parts").alias("part"))
@@ -265,7 +261,7 @@ def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", edits: in
     twins = parts.select("key", "part", (F.min("key").over(met) < F.max("key").over(met)).alias("twins")).where("twins")
     sharing = twins.groupBy("key").agg(F.bit_or(F.expr("shiftleft(1, cast(part & 3 as int))")).alias("shared"))
     wanted = firsts.join(sharing, "key").groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "shared")).alias("wanted"))
-    texts = written(rows.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_texts, "key long, doc_id long, line int, shared int, text string"), "texts")
+    texts = store(rows.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_texts, "key long, doc_id long, line int, shared int, text string"), f"{at}/texts")
 
     edges = texts.select("key", "shared", "text").mapInArrow(_edges, "edge long, next int, key long, place int")
     met = Window.partitionBy("edge")
@@ -286,7 +282,7 @@ def repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", edits: in
             close = pa.array([near(a, b, edits) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(close)], ["key"])
 
-    gone = sides.select("key", "own", "other").mapInArrow(verified, "key long").distinct()
+    gone = store(sides.select("key", "own", "other").mapInArrow(verified, "key long").distinct(), f"{at}/near")
 
     judged = firsts.join(gone.withColumn("near", F.lit(True)), "key", "left").where("n > 1 or near").select("key", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), "near")
     extra = lines.join(judged, "key").where("near or doc_id <> first_doc or line <> first_line")
