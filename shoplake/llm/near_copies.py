@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import fingerprints, word_arrays
 from shoplake.operators.components import connected_components
-from shoplake.session import checkpoint_root, scratch_dir
+from shoplake.session import checkpoint_root, scratch_dir, store
 
 SHINGLE = 5
 MINIMA, BAND = 128, 4
@@ -31,8 +31,10 @@ PERCENT = 75
 #: Estimates scatter by 0.04; a true link falls below this once in a million.
 LEAST_ESTIMATE = 0.55
 
-#: Bands of up to so many different sets are joined pair by pair, larger ones compared in blocks of this size.
-SMALL_BAND, BLOCK_ROWS = 48, 1024
+#: Bands of up to so many different sets are joined pair by pair, larger ones compared in blocks.
+SMALL_BAND = 48
+#: A block has about so many texts and bytes, or fewer; a longer text makes its block larger.
+BLOCK_ROWS, BLOCK_BYTES = 1024, 16 << 20
 
 _draw = np.random.default_rng(11)
 _FLIP = _draw.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
@@ -161,12 +163,12 @@ def _compared(table: pa.Table) -> pa.Table:
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Links (a, b) within large bands, found by comparing full sets block by block inside the tasks.
+    """Links (a, b) within large bands of ``n`` texts and ``n_bytes``, found by comparing full sets block by block inside the tasks.
 
     Every block of a band's outsiders meets every block of its members once, so
     memory is bounded and only links leave a task.
     """
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("n_bytes") / BLOCK_BYTES)).cast("int")
     own, every = F.pmod(F.hash("doc_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     held = ["band", "doc_id", "part", "text"]
     outside = members.where("part <> main").select(*held, own.alias("i"), every.alias("j"), F.lit(True).alias("outside"))
@@ -185,21 +187,17 @@ def groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFram
     checkpoint_root(spark)
     at = scratch_dir(spark, "near-copies")
     rows = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
-    rows.mapInArrow(_sketch, "doc_id long, n_shingles long, digest long, bands array<long>, low_bits array<long>").write.parquet(f"{at}/sketches")
-    sketches = spark.read.parquet(f"{at}/sketches")
+    sketches = store(rows.mapInArrow(_sketch, "doc_id long, n_shingles long, digest long, bands array<long>, low_bits array<long>"), f"{at}/sketches")
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     firsts = filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    same = filled.select("doc_id", "digest", "n_shingles").join(firsts, ["digest", "n_shingles"]).select("doc_id", "first_id")
-    same.write.parquet(f"{at}/same")
-    same = spark.read.parquet(f"{at}/same")
+    same = store(filled.select("doc_id", "digest", "n_shingles").join(firsts, ["digest", "n_shingles"]).select("doc_id", "first_id"), f"{at}/same")
     distinct = same.where("doc_id = first_id").select("doc_id").distinct()
 
     members = filled.select("doc_id", F.explode("bands").alias("band")).join(distinct, "doc_id", "left_semi")
     shared = members.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("band", "least")
-    members.join(shared, "band").select("band", "least", "doc_id").distinct().write.parquet(f"{at}/buckets")
-    buckets = spark.read.parquet(f"{at}/buckets")
+    buckets = store(members.join(shared, "band").select("band", "least", "doc_id").distinct(), f"{at}/buckets")
     involved = buckets.select("doc_id").distinct()
-    rows.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{at}/texts")
+    texts = store(rows.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumn("size", F.octet_length("text")), f"{at}/texts")
     low_bits = filled.select("doc_id", "low_bits").dropDuplicates(["doc_id"])
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
@@ -207,10 +205,8 @@ def groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFram
         sides = [low_bits.select(F.col("doc_id").alias(s), F.col("low_bits").alias(f"{s}_bits")) for s in "ab"]
         alike = fingerprints.likeness(F.col("a_bits"), F.col("b_bits"), MINIMA) >= LEAST_ESTIMATE
         likely = pairs.join(sides[0], "a").join(sides[1], "b").where(alike).select("a", "b")
-        texts = spark.read.parquet(f"{at}/texts")
         full = likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
-        full.select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long").write.parquet(f"{at}/{name}")
-        return spark.read.parquet(f"{at}/{name}")
+        return store(full.select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long"), f"{at}/{name}")
 
     near = links(buckets.where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct(), "near")
     parts = connected_components(near)
@@ -224,9 +220,10 @@ def groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFram
     right = few.where("doc_id <> least").select("band", F.col("doc_id").alias("other"), F.col("part").alias("other_part"))
     meet = left.join(right, "band").where("one_part <> other_part and (other_part = main or one > other)")
     pairs = meet.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b"))
-    many = apart.where(F.col("n") > SMALL_BAND).join(spark.read.parquet(f"{at}/texts"), "doc_id")
-    _in_blocks(many).write.parquet(f"{at}/large")
-    found = connected_components(near.union(links(pairs.distinct(), "rest")).union(spark.read.parquet(f"{at}/large")))
+    many = apart.where(F.col("n") > SMALL_BAND)
+    sizes = many.join(texts.select("doc_id", "size"), "doc_id").groupBy("band").agg(F.sum("size").alias("n_bytes"))
+    large = store(_in_blocks(many.join(sizes, "band").join(texts, "doc_id")), f"{at}/large")
+    found = connected_components(near.union(links(pairs.distinct(), "rest")).union(large))
 
     joined = same.distinct().join(found, F.col("first_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "first_id").alias("part"))
     by_id = joined.groupBy("doc_id").agg(F.min("part").alias("component_id"))

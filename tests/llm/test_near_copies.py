@@ -30,10 +30,11 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     return {d: (len(sets[d]), part[d]) for d in texts}
 
 
-@pytest.mark.parametrize("small, block", [(32, 2048), (1, 3)])
-def test_against_all_pairs(spark, odd_texts, monkeypatch, small, block):
+@pytest.mark.parametrize("small, block, size", [(32, 2048, 1 << 24), (1, 3, 1 << 24), (1, 2048, 3000)])
+def test_against_all_pairs(spark, odd_texts, monkeypatch, small, block, size):
     monkeypatch.setattr(near_copies, "SMALL_BAND", small)
     monkeypatch.setattr(near_copies, "BLOCK_ROWS", block)
+    monkeypatch.setattr(near_copies, "BLOCK_BYTES", size)
     rng = random.Random(8)
     texts = list(odd_texts)
     for _ in range(6):  # chains of growing distance from a first text
