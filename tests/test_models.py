@@ -76,3 +76,21 @@ def test_stockout_scores_each_product_once(spark, sf001):
     out = mining.stockout_risk_model(spark, sf001)
     assert out.count() == out.select("product_id").distinct().count() == Star(spark, sf001).silver_products.count()
     assert out.where("low_stock_probability < 0 OR low_stock_probability > 1").count() == 0
+
+
+def counted(spark, rows, schema):
+    """A table of ``rows`` and a count of the rows read from it."""
+    reads = spark.sparkContext.accumulator(0)
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda r: reads.add(1) or r), schema), reads
+
+
+BATCHES = [f"2026030{d}000000" for d in range(1, 8)]
+
+
+def test_forecast_works_out_its_rows_once(spark):
+    products, reads = counted(spark, [(i, b) for i in range(5) for b in BATCHES], "id bigint, batch_id string")
+    line = "id bigint, title string, price double, quantity bigint, total double, discountPercentage double, discountedTotal double"
+    carts = [(i, 1, b, [(i % 5, "t", 1.0, i + n, 1.0, 0.0, 1.0)]) for i in range(9) for n, b in enumerate(BATCHES)]
+    carts = spark.createDataFrame(carts, f"id bigint, userId bigint, batch_id string, products array<struct<{line}>>")
+    assert models.demand_forecast(carts, products).count() == 5
+    assert reads.value == 5 * len(BATCHES)
