@@ -94,3 +94,11 @@ def test_forecast_works_out_its_rows_once(spark):
     carts = spark.createDataFrame(carts, f"id bigint, userId bigint, batch_id string, products array<struct<{line}>>")
     assert models.demand_forecast(carts, products).count() == 5
     assert reads.value == 5 * len(BATCHES)
+
+
+def test_stockout_works_out_its_rows_once(spark):
+    rows = [(i, b, (7 * i + n) % 20, 1.0, 0.0, "LOW_STOCK" if (7 * i + n) % 20 < 10 else "WATCH") for i in range(9) for n, b in enumerate(BATCHES)]
+    rows, reads = counted(spark, rows, "product_id int, batch_id string, stock_quantity int, list_price double, discount_pct double, inventory_risk string")
+    units = spark.createDataFrame([(1, BATCHES[0], 2.0)], "product_id int, batch_id string, units double")
+    assert models.stockout_model(rows, units).count() == 9
+    assert reads.value == 9 * len(BATCHES)
