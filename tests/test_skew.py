@@ -7,6 +7,8 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import Row
 
+from shoplake.operators.latest import latest_per_key
+from shoplake.operators.star import fact_sales
 from shoplake.plans import star
 
 BATCH = "20260101000000"
@@ -76,3 +78,25 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, skewed):
     assert "partial_count" in text or "partial_sum" in text
     text = star.silver_cart_items(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_lines_of_a_best_seller_are_split_between_tasks(spark):
+    # Sizes at which a few thousand rows count as large.
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k"}
+    lines = spark.range(9000).selectExpr(
+        "cast(id as int) cart_id", "cast(if(id % 3 = 0, 1, id % 50) as int) product_id", "1 customer_id", "'t' product_name", "1.0D unit_price", "1 quantity",
+        "1.0D line_gross_amount", "0.0D line_discount_pct", "0.0D line_discount_amount", "1.0D line_net_amount")
+    carts = spark.range(9000).selectExpr("cast(id as int) cart_id", "1 customer_id")
+    products = spark.range(50).selectExpr(
+        "cast(id as int) product_id", "'p' product_name", "'c' category_slug", "'C' category_name", "'b' brand_name", "1 stock_quantity", "'WATCH' inventory_risk", "'1' batch_id")
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        sales = fact_sales(lines, carts, latest_per_key(products, ["product_id"]), star.SNAPSHOT_DATE)
+        assert len(sales.collect()) == 9000
+        assert "SortMergeJoin(skew=true)" in sales._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
