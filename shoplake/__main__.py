@@ -22,13 +22,14 @@ MODULES = [star, history, reports, ledger, runs, payloads, mining, streaming]
 
 
 def available_jobs() -> dict:
-    """Every public job ``(spark, source_dir) -> DataFrame`` of the plan modules, by name."""
+    """Every public job of the plan modules that needs only ``(spark, source_dir)``, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "source_dir"]:
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if needed == ["spark", "source_dir"]:
                 found.setdefault(name, fn)
     return found
 
