@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.ledger import DONE, OPEN
 from shoplake.plans import ledger, runs
 from shoplake.plans.lake import Lake
-from shoplake.plans.pipeline import GOLD_KEYS, Pipeline, expected_tables, table_report
+from shoplake.plans.pipeline import GOLD_KEYS, Pipeline, copied, expected_tables, table_report
 
 
 def report(df):
@@ -93,6 +93,30 @@ def test_report_flags_a_difference(spark, sf0001):
     assert got["dim_carts"][1] == exp["dim_carts"].count()
 
 
+def test_comparing_computes_each_side_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        computed.add(1)
+        return row
+
+    side = lambda ids: spark.createDataFrame(spark.sparkContext.parallelize([(i,) for i in ids], 2).map(seen), "k int")
+    got = report(table_report(spark, {"t": side([1, 1, 2])}, {"t": side([1, 2, 3, None])}))
+    assert got == {"t": (3, 3)} and computed.value == 7
+
+
+def test_copies_are_computed_once_and_stay(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        computed.add(1)
+        return row
+
+    table = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (2,)], 2).map(seen), "k int")
+    copy = copied(spark, {"t": table})["t"]
+    assert sorted(r.k for r in copy.collect()) == [1, 2] and copy.count() == 2 and computed.value == 2
+
+
 def test_scheduled_run_without_open_batch_runs_an_empty_new_batch(spark, sf0001):
     clock = dt.datetime(2026, 3, 10, 2, 0, tzinfo=dt.timezone.utc)
     lake = Lake.scratch(spark, "test-empty-run")
