@@ -1,13 +1,16 @@
 """The incremental pipeline: stops and resumes, replays, the scheduled run, publishing."""
 
 import datetime as dt
+import threading
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from shoplake.operators.ledger import DONE, OPEN
 from shoplake.plans import ledger, runs
 from shoplake.plans.lake import Lake
-from shoplake.plans.pipeline import GOLD_KEYS, Pipeline, copied, expected_tables, table_report
+from shoplake.plans.pipeline import GOLD_KEYS, Pipeline, copied, expected_tables, run_when_ready, table_report
 
 
 def report(df):
@@ -60,6 +63,38 @@ def test_failed_run_leaves_batch_open(spark, sf0001):
     assert p.open_batch() is None
 
 
+def test_dimensions_do_not_wait_for_cart_lines(spark, sf0001, monkeypatch):
+    p = Pipeline(spark, sf0001, Lake.scratch(spark, "test-overlap"))
+    lines, carts = p.silver_tables["cart_items"], p.gold_tables["dim_carts"]
+    refine, build, built, in_time = lines.upsert, carts.upsert, threading.Event(), []
+
+    def build_carts(*args):
+        stored = build(*args)
+        built.set()
+        return stored
+
+    def refine_lines(*args):
+        in_time.append(built.wait(60))
+        return refine(*args)
+
+    monkeypatch.setattr(carts, "upsert", build_carts)
+    monkeypatch.setattr(lines, "upsert", refine_lines)
+    p.run_batch(p.batches_in_landing_order()[0])
+    assert in_time == [True]
+    assert p.gold("fact_sales").count() == p.silver("cart_items").count() > 0
+
+
+def test_steps_after_a_failed_one_are_not_run():
+    ran = []
+
+    def fail():
+        raise ValueError("no such table")
+
+    with pytest.raises(ValueError, match="no such table"):
+        run_when_ready({"a": ((), fail), "b": (["a"], lambda: ran.append("b")), "c": ((), lambda: ran.append("c"))})
+    assert ran == ["c"]
+
+
 def test_publish_views_by_name(spark, sf0001):
     got = {r.view_name: r.rows for r in runs.publish_views(spark, sf0001).collect()}
     s = expected_tables(spark, sf0001)
