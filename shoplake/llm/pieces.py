@@ -22,7 +22,11 @@ from shoplake.llm import word_arrays
 
 MARK = "▁"
 #: Marked text segmented at once; a longer document is a batch of its own.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
+#: Distinct chunks handed to the library at once, whose answers are Python lists.
+CHUNKS = 1 << 14
+#: Ids decoded at once, save those of a single longer document.
+IDS = 1 << 20
 
 
 def read_model(path: str) -> bytes:
@@ -67,16 +71,15 @@ class ChunkCodec:
         start = np.flatnonzero(begins).astype(np.int32)
         ends = np.append(start, np.int32(len(data)))
         chunks = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
-        distinct = [x[1:].decode() for x in chunks.dictionary.to_pylist()]  # the library adds the first marker itself
-        ids = [x or [self.mark_id] for x in self.model.encode(distinct, num_threads=1)]
-        count = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.int32, int(count.sum()))
-        at = chunks.indices.to_numpy()
-        length = count[at]
-        first = np.concatenate([[0], np.cumsum(length)])
-        taken = np.repeat((np.cumsum(count) - count)[at] - first[:-1], length) + np.arange(first[-1])
-        offsets = first[np.searchsorted(start, bounds)].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat[taken]))
+        segmented = pa.concat_arrays([self._segmented(chunks.dictionary.slice(i, CHUNKS)) for i in range(0, max(1, len(chunks.dictionary)), CHUNKS)])
+        ids = segmented.take(chunks.indices)
+        offsets = ids.offsets.to_numpy()[np.searchsorted(start, bounds)]
+        return pa.ListArray.from_arrays(pa.array(offsets), ids.values)
+
+    def _segmented(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each chunk, which begins with a space."""
+        texts = [x[1:].decode() for x in chunks.to_pylist()]  # the library adds the first marker itself
+        return pa.array([x or [self.mark_id] for x in self.model.encode(texts, num_threads=1)], pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -88,16 +91,21 @@ class ChunkCodec:
         return pc.if_else(pc.starts_with(text, " "), pc.utf8_slice_codeunits(text, 1), text)
 
 
-def _slices(texts: pa.Array, most: int) -> Iterator[pa.Array]:
-    """Consecutive parts of a column, each of about ``most`` bytes or a single text."""
-    total = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))])
+def _runs(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of consecutive runs of rows whose sizes sum to ``most`` or less, or of a single row."""
+    total = np.concatenate([[0], np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))])
     lo = 0
-    while lo < len(texts):
+    while lo < len(sizes):
         hi = max(lo + 1, int(np.searchsorted(total, total[lo] + most, side="right")) - 1)
-        yield texts.slice(lo, hi - lo)
+        yield lo, hi - lo
         lo = hi
 
 
+def _slices(texts: pa.Array, most: int) -> Iterator[pa.Array]:
+    """Consecutive parts of a column, each of about ``most`` bytes or a single text."""
+    return (texts.slice(lo, n) for lo, n in _runs(pc.binary_length(texts), most))
+
+
 def encode(docs: DataFrame, model: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(doc_id, ids) of every document, without begin and end ids. A null or empty text has no ids."""
 
@@ -117,8 +125,10 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ChunkCodec(model)
         for batch in batches:
-            lists = pa.concat_arrays([batch.column(1).fill_null([])]) if batch.column(1).null_count else batch.column(1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, codec.decode(lists)], ["doc_id", "ids", "text"])
+            lists = batch.column(1).fill_null([]) if batch.column(1).null_count else batch.column(1)
+            for lo, n in _runs(pc.list_value_length(lists), IDS):
+                part = pa.concat_arrays([lists.slice(lo, n)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, n), part, codec.decode(part)], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
