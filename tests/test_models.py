@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from shoplake.operators import models
+from shoplake.operators import factors, models
 from shoplake.plans import mining
 from shoplake.plans.star import Star
 from shoplake.sources.feeds import Feeds
@@ -72,6 +73,26 @@ def test_recommendations_are_ten_distinct_ranked_products(spark, sf001):
     assert per.where("n < 10").count() == 0
 
 
+def test_best_items_equal_all_scores(spark):
+    """Long vectors hide what short ones could add, and some users need more items than there are."""
+    rng = np.random.default_rng(4)
+    items = (rng.normal(size=(6000, 4)) * rng.exponential(size=(6000, 1))).astype(np.float32)
+    users = rng.normal(size=(700, 4)).astype(np.float32)
+    users[5] = 0
+    most = [7000 if i == 9 else 3 + i % 40 for i in range(len(users))]
+    rows = [(i, u.tolist(), n) for i, (u, n) in enumerate(zip(users, most))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "id int, features array<float>")
+    got = {}
+    for r in factors.best_items(spark.createDataFrame(rows, "id int, features array<float>, most int"), table).collect():
+        got.setdefault(r.user, {})[r.item] = r.score
+    scores = users @ items.T
+    for i, n in enumerate(most):
+        found = sorted(got[i].values(), reverse=True)
+        assert len(found) >= min(n, len(items))
+        assert np.allclose(found, np.sort(scores[i])[::-1][: len(found)], atol=1e-5)
+        assert all(abs(scores[i, item] - score) < 1e-5 for item, score in got[i].items())
+
+
 def test_stockout_scores_each_product_once(spark, sf001):
     out = mining.stockout_risk_model(spark, sf001)
     assert out.count() == out.select("product_id").distinct().count() == Star(spark, sf001).silver_products.count()
